@@ -49,11 +49,14 @@ def current_detail_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     return detail_rows(lines).join(current.drop("path"), "file_id")
 
 
-def clean_lines(rows: DataFrame) -> DataFrame:
-    """Parse periods, drop the unparseable ones, fill blanks and remove copies."""
+def clean_lines(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Parse periods, drop the unparseable ones, fill blanks and remove copies.
+
+    ``extra`` names further columns of ``rows`` to carry along (such as the path).
+    """
     dated = rows.withColumn("date", parse_fiscal_period(F.col("fiscal_year_period")))
     kept = fill_blanks(dated.where(F.col("date").isNotNull()))
-    return distinct_lines(kept).select(*LEDGER_COLUMNS)
+    return distinct_lines(kept).select(*LEDGER_COLUMNS, *(extra or []))
 
 
 def clean_ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
