@@ -52,3 +52,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run's tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The cluster's shared storage folder: ``spark.checkpoint.dir`` when set, else
+    the SQL warehouse folder where Spark keeps managed tables."""
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.conf.get("spark.sql.warehouse.dir")
+    return root.rstrip("/")
+
+
+def store_path(spark: SparkSession, data_root: str, name: str) -> str:
+    """A folder for the tables one job derives from one data folder.
+
+    Keyed by a digest of the data folder's path, so reruns over the same
+    tables find (and replace) what earlier runs wrote.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/ledgercast-store/{digest}/{name}"
