@@ -100,3 +100,19 @@ def test_publishing_twice_adds_no_rows(spark, odd):
     n = sinks.append_new_rows(layout, path, keys)
     assert n == layout.count() and sinks.append_new_rows(layout, path, keys) == 0
     assert spark.read.parquet(path).count() == n
+
+
+def test_quarantines_cover_every_row(spark, odd):
+    from ledgercast.operators import ledger as led
+
+    t = Tables(spark, odd)
+    out = _fresh("quarantine")
+    ingest.write_period_quarantine(t.report_files, t.report_lines, f"{out}/periods")
+    ingest.write_validation(t.report_files, t.report_lines, f"{out}/broken", f"{out}/passing")
+    bad_periods = spark.read.parquet(f"{out}/periods")
+    assert bad_periods.where(F.col("raw_period").isNull()).count() > 0
+    current = led.distinct_lines(led.current_detail_rows(t.report_files, t.report_lines)).count()
+    assert bad_periods.count() + led.clean_ledger(t.report_files, t.report_lines).count() == current
+    broken = spark.read.parquet(f"{out}/broken").select("file_id", "row_no").distinct().count()
+    passing = spark.read.parquet(f"{out}/passing").count()
+    assert broken + passing == led.distinct_lines(led.detail_rows(t.report_lines)).count()
