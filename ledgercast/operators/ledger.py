@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgercast.functions.periods import parse_fiscal_period
 from ledgercast.operators.joins import checked_broadcast
@@ -31,8 +32,16 @@ def detail_rows(lines: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Raw rows with copies (same file_id and row_no) counted once."""
-    return lines.dropDuplicates(["file_id", "row_no"])
+    """Raw rows with copies (same file_id and row_no) counted once.
+
+    Copies are numbered within their (file_id, row_no) key and the first is
+    kept. The window sorts only by the two integer keys and computes one
+    row number, where a grouped "first of every column" would evaluate one
+    aggregate per column in a sort-based aggregation; columns that later
+    steps do not use are pruned below the window.
+    """
+    w = Window.partitionBy("file_id", "row_no").orderBy(F.lit(1))
+    return lines.withColumn("__copy", F.row_number().over(w)).where(F.col("__copy") == 1).drop("__copy")
 
 
 def fill_blanks(df: DataFrame) -> DataFrame:
