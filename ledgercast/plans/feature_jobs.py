@@ -15,6 +15,7 @@ from ledgercast.operators.panel import monthly_panel
 from ledgercast.plans.ledger_jobs import clean_ledger
 from ledgercast.plans.ledger_sql import panel_cte, with_ledger
 from ledgercast.schema import COMPONENTS, HORIZONS, TREND_MEASURES
+from ledgercast.session import cut_lineage
 from ledgercast.sources.tables import Tables
 
 
@@ -51,7 +52,7 @@ def split_labelled_rows(spark: SparkSession, root: str, target: str = "new_cogs"
 def build_features(spark: SparkSession, root: str, target: str = "new_cogs",
                    country: str = "US") -> DataFrame:
     """The full training and scoring feature table of one target for one country."""
-    panel = actuals_panel(spark, root).where(F.col("country") == country)
+    panel = cut_lineage(actuals_panel(spark, root).where(F.col("country") == country))
     table, _ = features.build_features(panel, Tables(spark, root).kept_levels, target)
     return table
 

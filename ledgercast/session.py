@@ -73,3 +73,15 @@ def store_path(spark: SparkSession, data_root: str, name: str) -> str:
 
     digest = hashlib.sha1(data_root.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/ledgercast-store/{digest}/{name}"
+
+
+def cut_lineage(df):
+    """Materialise a table that later steps read several times.
+
+    With a checkpoint folder the table is checkpointed reliably (it survives
+    lost executors without recomputing its inputs); without one it is
+    persisted and recomputed from lineage if a block is lost.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()
