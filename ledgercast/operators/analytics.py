@@ -13,7 +13,7 @@ from pyspark.sql.window import Window
 
 from ledgercast.functions.periods import month_index, two_digit_month
 from ledgercast.operators.joins import checked_broadcast
-from ledgercast.operators.stats import exact_group_median
+from ledgercast.operators.stats import exact_group_median, top_k_per_group
 from ledgercast.schema import COMPONENTS, COST_LINES, MEASURES, SERIES_KEYS, SUM_TYPE
 
 
@@ -29,11 +29,10 @@ def top_materials(ledger: DataFrame, k: int = 10) -> DataFrame:
     """The k materials with the highest third-party net revenue per country and year."""
     per = (_actuals(ledger).groupBy("country", F.year("date").alias("year"), "material")
            .agg(F.sum("n3p_net_revenue").cast(SUM_TYPE).alias("revenue")))
-    total = F.sum("revenue").over(Window.partitionBy("country", "year"))
-    rank = F.row_number().over(Window.partitionBy("country", "year")
-                               .orderBy(F.col("revenue").desc(), F.col("material").asc()))
-    return (per.withColumn("__total", total).withColumn("rank", rank.cast("int"))
-            .where(F.col("rank") <= k)
+    totals = per.groupBy("country", "year").agg(F.sum("revenue").alias("__total"))
+    order = [F.col("revenue").desc(), F.col("material").asc()]
+    ranked = top_k_per_group(per, ["country", "year"], order, k, bucket_keys=["material"])
+    return (ranked.join(totals, ["country", "year"])
             .select("country", F.col("year").cast("int").alias("year"), "rank", "material",
                     "revenue", _share(F.col("revenue"), F.col("__total")).alias("share")))
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
+from ledgercast.operators.stats import top_k_per_group
 from ledgercast.schema import COMPONENT_LABELS, COMPONENTS, ESTIMATES, PANEL_KEYS, SUM_TYPE
 
 
@@ -48,9 +48,9 @@ def estimate_only_rows(reconciled: DataFrame, estimate: str = "LE0") -> DataFram
 def largest_estimate_misses(reconciled: DataFrame, year: int = 2021, k: int = 20) -> DataFrame:
     """The k series per (country, component) whose yearly estimate missed actuals most.
 
-    The per-series totals are an aggregation; the top-k is a ranking window
-    partitioned by (country, component), whose partitions hold one row per
-    series, not per line.
+    The per-series totals are an aggregation; the top-k runs in two ranking
+    stages (per hash bucket of series, then per group), so no task ranks all
+    series of a large country.
     """
     zero = F.lit(0).cast(SUM_TYPE)
     yearly = (reconciled.where(F.year("date") == F.lit(year))
@@ -58,12 +58,11 @@ def largest_estimate_misses(reconciled: DataFrame, year: int = 2021, k: int = 20
               .agg(F.sum(F.coalesce("actuals", zero)).cast(SUM_TYPE).alias("actual"),
                    F.sum(F.coalesce("le0", zero)).cast(SUM_TYPE).alias("estimate"))
               .withColumn("miss", (F.col("estimate") - F.col("actual")).cast(SUM_TYPE)))
-    w = Window.partitionBy("country", "component").orderBy(
-        F.abs("miss").desc(), F.col("ship_to_party").asc(), F.col("material").asc())
-    return (yearly.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("country", "component", "rank", "ship_to_party", "material",
-                    "actual", "estimate", "miss"))
+    order = [F.abs(F.col("miss")).desc(), F.col("ship_to_party").asc(), F.col("material").asc()]
+    ranked = top_k_per_group(yearly, ["country", "component"], order, k,
+                             bucket_keys=["ship_to_party", "material"])
+    return ranked.select("country", "component", "rank", "ship_to_party", "material",
+                         "actual", "estimate", "miss")
 
 
 def estimate_bias(ledger: DataFrame) -> DataFrame:

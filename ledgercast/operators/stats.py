@@ -50,3 +50,27 @@ def exact_group_median(df: DataFrame, keys: list[str], value: str,
         F.max(F.when((F.col("__from") <= k1) & (k1 <= F.col("__upto")), F.col("__v"))).alias("__a"),
         F.max(F.when((F.col("__from") <= k2) & (k2 <= F.col("__upto")), F.col("__v"))).alias("__b"))
     return picked.select(*keys, "n", ((F.col("__a") + F.col("__b")) / 2).alias("median"))
+
+
+# Buckets per group for the first stage of a top-k.
+TOP_K_BUCKETS = 64
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
+                    bucket_keys: list[str], rank_col: str = "rank",
+                    buckets: int = TOP_K_BUCKETS) -> DataFrame:
+    """Exact top ``k`` rows per group, ranked 1..k by ``order`` (ties broken inside ``order``).
+
+    The rows of a group are first spread over ``buckets`` hash buckets of
+    ``bucket_keys`` and the top k of each bucket kept; the global top k is
+    among those, so the second ranking window sees at most k x buckets rows
+    per group, however large the group.
+    """
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in bucket_keys]), F.lit(buckets))
+    first = Window.partitionBy(*group, "__bucket").orderBy(*order)
+    kept = (df.withColumn("__bucket", bucket)
+            .withColumn("__r", F.row_number().over(first))
+            .where(F.col("__r") <= k).drop("__r", "__bucket"))
+    final = Window.partitionBy(*group).orderBy(*order)
+    return (kept.withColumn(rank_col, F.row_number().over(final).cast("int"))
+            .where(F.col(rank_col) <= k))
