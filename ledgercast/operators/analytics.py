@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgercast.functions.periods import month_index, two_digit_month
-from ledgercast.operators.joins import checked_broadcast
+from ledgercast.operators.joins import broadcast_within, checked_broadcast
 from ledgercast.operators.stats import exact_group_median, top_k_per_group
 from ledgercast.schema import COMPONENTS, COST_LINES, MEASURES, SERIES_KEYS, SUM_TYPE
 
@@ -180,7 +180,7 @@ def kept_level_coverage(panel: DataFrame, kept_levels: DataFrame) -> DataFrame:
         F.struct(F.lit("material").alias("level_kind"), F.col("material").alias("level_value")),
         F.struct(F.lit("customer").alias("level_kind"), F.col("ship_to_party").alias("level_value")),
     )).alias("k")).select("country", "n3p_net_revenue", "k.level_kind", "k.level_value")
-    kept = checked_broadcast(_kept(kept_levels).withColumn("__kept", F.lit(True)))
+    kept = broadcast_within(_kept(kept_levels).withColumn("__kept", F.lit(True)), kept_levels)
     flagged = kinds.join(kept, ["country", "level_kind", "level_value"], "left")
     covered = F.col("__kept").isNotNull()
     per = flagged.groupBy("country", "level_kind").agg(
@@ -198,12 +198,12 @@ def kept_level_coverage(panel: DataFrame, kept_levels: DataFrame) -> DataFrame:
 def bucket_levels(panel: DataFrame, kept_levels: DataFrame) -> DataFrame:
     """Replace materials and customers outside the kept lists by 'other'; add the month text."""
     kept = _kept(kept_levels)
-    mats = checked_broadcast(kept.where(F.col("level_kind") == "material")
+    mats = broadcast_within(kept.where(F.col("level_kind") == "material")
                              .select("country", F.col("level_value").alias("material"),
-                                     F.lit(True).alias("__km")))
-    custs = checked_broadcast(kept.where(F.col("level_kind") == "customer")
+                                     F.lit(True).alias("__km")), kept_levels)
+    custs = broadcast_within(kept.where(F.col("level_kind") == "customer")
                               .select("country", F.col("level_value").alias("ship_to_party"),
-                                      F.lit(True).alias("__kc")))
+                                      F.lit(True).alias("__kc")), kept_levels)
     joined = panel.join(mats, ["country", "material"], "left").join(
         custs, ["country", "ship_to_party"], "left")
     return joined.withColumns({

@@ -25,3 +25,16 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) ->
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+def broadcast_within(small: DataFrame, bound: DataFrame,
+                     max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``small`` when ``bound``, a table it is derived from row for row or
+    by filtering and grouping, has at most ``max_rows`` rows.
+
+    Counting a stored table reads only file footers, so the check costs no
+    shuffle and ``small`` is computed once, inside the join.
+    """
+    if bound.count() <= max_rows:
+        return F.broadcast(small)
+    return small

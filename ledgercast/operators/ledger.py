@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgercast.functions.periods import parse_fiscal_period
-from ledgercast.operators.joins import checked_broadcast
+from ledgercast.operators.joins import broadcast_within
 from ledgercast.operators.uploads import current_uploads
 from ledgercast.schema import DIMENSIONS, MEASURES, SHEET_COLUMNS
 
@@ -54,7 +54,7 @@ def fill_blanks(df: DataFrame) -> DataFrame:
 
 def current_detail_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Detail rows of current uploads with provenance, before period parsing."""
-    current = checked_broadcast(current_uploads(files))
+    current = broadcast_within(current_uploads(files), files)
     return detail_rows(lines).join(current.drop("path"), "file_id")
 
 
@@ -94,6 +94,6 @@ def staged_rows(files: DataFrame, lines: DataFrame, country: str = "US") -> Data
     chosen = (with_path_parts(files)
               .where((F.col("country") == F.lit(country)) & has_data_sheet())
               .select("file_id", "country", file_stem(F.col("file_name")).alias("file_stem")))
-    rows = detail_rows(lines).join(checked_broadcast(chosen), "file_id")
+    rows = detail_rows(lines).join(broadcast_within(chosen, files), "file_id")
     return distinct_lines(rows).select("file_id", "country", "file_stem", "row_no",
                                        *SHEET_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.functions import paths
 from ledgercast.functions.periods import parse_fiscal_period
-from ledgercast.operators.joins import checked_broadcast
+from ledgercast.operators.joins import broadcast_within
 from ledgercast.operators.ledger import clean_lines, detail_rows, distinct_lines
 from ledgercast.operators.uploads import current_uploads, has_data_sheet, list_report_files
 from ledgercast.schema import COMPONENTS, COST_LINES, MEASURES, SHEET_COLUMNS, SUM_TYPE
@@ -75,7 +75,7 @@ def customer_id_repair(lines: DataFrame) -> DataFrame:
 
 def validate_report_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per distinct detail row and broken shape rule, with the offending text."""
-    known = checked_broadcast(files.select("file_id", F.lit(True).alias("__known")))
+    known = broadcast_within(files.select("file_id", F.lit(True).alias("__known")), files)
     rows = distinct_lines(detail_rows(lines)).join(known, "file_id", "left")
     period_ok = parse_fiscal_period(F.col("fiscal_year_period")).isNotNull()
     customer_ok = (F.col("ship_to_party") == "#") | F.col("ship_to_party").rlike(r"^[0-9]{10}$")
@@ -207,11 +207,11 @@ def reupload_changes(files: DataFrame, lines: DataFrame) -> DataFrame:
               .withColumn("upload_rank", F.row_number().over(w))
               .withColumn("n_uploads", F.count("*").over(Window.partitionBy("path")))
               .where((F.col("n_uploads") >= 2) & (F.col("upload_rank") <= 2)))
-    pair = checked_broadcast(ranked.select(
+    pair = broadcast_within(ranked.select(
         "file_id", "path", "upload_rank",
         paths.path_country(F.col("path")).alias("country"),
         paths.path_scenario(F.col("path")).alias("scenario"),
-        paths.path_file_name(F.col("path")).alias("file_name")))
+        paths.path_file_name(F.col("path")).alias("file_name")), files)
     rows = clean_lines(detail_rows(lines).join(pair, "file_id"), extra=["path", "upload_rank"])
     sides = {"new": 1, "old": 2}
     aggs = [F.sum(F.when(F.col("upload_rank") == rank, F.col(c))).cast(SUM_TYPE)
@@ -240,7 +240,7 @@ def row_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     raw = lines.agg(F.count("*").alias("n")).select(F.lit("raw").alias("step"),
                                                     F.lit(1).alias("step_order"), "n")
-    current = checked_broadcast(current_uploads(files).select("file_id", "scenario"))
+    current = broadcast_within(current_uploads(files).select("file_id", "scenario"), files)
     flagged = (distinct_lines(lines.select("file_id", "row_no", "company_name",
                                            "fiscal_year_period"))
                .join(current.withColumn("__cur", F.lit(True)), "file_id", "left"))

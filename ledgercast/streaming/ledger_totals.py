@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.functions import paths
-from ledgercast.operators.joins import checked_broadcast
+from ledgercast.operators.joins import broadcast_within
 from ledgercast.operators.ledger import clean_lines, detail_rows
 from ledgercast.operators.uploads import current_uploads, has_data_sheet
 from ledgercast.schema import COMPONENTS, SUM_TYPE
@@ -36,11 +36,11 @@ def start_ledger_stream(spark: SparkSession, source_dir: str, files: DataFrame,
         reader = reader.option("pathGlobFilter", path_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    meta = checked_broadcast(files.where(has_data_sheet()).select(
+    meta = broadcast_within(files.where(has_data_sheet()).select(
         "file_id", "path", "uploaded_at",
         paths.path_country(F.col("path")).alias("country"),
         paths.path_scenario(F.col("path")).alias("scenario"),
-        paths.path_file_name(F.col("path")).alias("file_name")))
+        paths.path_file_name(F.col("path")).alias("file_name")), files)
     rows = (reader.parquet(source_dir).join(meta, "file_id")
             .withWatermark("uploaded_at", COPY_WATERMARK)
             .dropDuplicatesWithinWatermark(["file_id", "row_no"]))
@@ -70,6 +70,6 @@ def maintained_totals(spark: SparkSession, store: str, files: DataFrame) -> Data
         return None
     high = progress.agg(F.max("high_water")).first()[0]
     seen = files.where(F.col("uploaded_at") <= F.lit(high))
-    current = checked_broadcast(current_uploads(seen).select("file_id"))
+    current = broadcast_within(current_uploads(seen).select("file_id"), files)
     return (contrib.join(current, "file_id").groupBy(*TOTAL_KEYS)
             .agg(*[F.sum(c).cast(SUM_TYPE).alias(c) for c in COMPONENTS]))
