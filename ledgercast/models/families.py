@@ -1,9 +1,7 @@
 """The three model families, as Spark MLlib estimators.
 
-* ``lasso``: squared loss / (2n) + 0.8 x L1 on unscaled inputs. MLlib's
-  normal-equation solver makes one distributed pass to build the Gram matrix
-  and solves the L1 problem on that small matrix, so the cost is one scan
-  whatever the number of iterations.
+* ``lasso``: squared loss / (2n) + 0.8 x L1 on unscaled inputs, fitted
+  exactly from a distributed Gram matrix (:mod:`ledgercast.models.lasso`).
 * ``gbm``: 100 boosted depth-3 regression trees with squared loss. MLlib fits
   each tree to twice the residual, so its step size is half the usual
   learning rate of 0.1.
@@ -21,6 +19,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 
+from ledgercast.models.lasso import LassoModel, fit_lasso
+
 LASSO_PENALTY = 0.8
 MAX_ROUNDS = 500
 PATIENCE = 20
@@ -28,7 +28,7 @@ PATIENCE = 20
 
 @dataclass(frozen=True)
 class FitResult:
-    model: PipelineModel
+    model: PipelineModel | LassoModel
     rounds: int | None = None
 
 
@@ -36,7 +36,8 @@ def assembler(inputs: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")
 
 
-def lasso(max_iter: int = 10_000, tol: float = 1e-12) -> LinearRegression:
+def mllib_lasso(max_iter: int = 10_000, tol: float = 1e-12) -> LinearRegression:
+    """MLlib's elastic-net regression set to the same objective, for comparison."""
     return LinearRegression(featuresCol="features", labelCol="label", regParam=LASSO_PENALTY,
                             elasticNetParam=1.0, standardization=False, fitIntercept=True,
                             solver="normal", maxIter=max_iter, tol=tol)
@@ -85,7 +86,7 @@ def fit_family(family: str, inputs: list[str], train: DataFrame,
                test: DataFrame | None = None, gbm_rounds: int = 100) -> FitResult:
     """Fit one family; the early-stopped family needs the held-out rows."""
     if family == "lasso":
-        return FitResult(fit_pipeline(lasso(), inputs, train))
+        return FitResult(fit_lasso(train, inputs))
     if family == "gbm":
         return FitResult(fit_pipeline(gbm(gbm_rounds), inputs, train), gbm_rounds)
     if family == "xgboost":

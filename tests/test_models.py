@@ -8,7 +8,7 @@ import tempfile
 import numpy as np
 from pyspark.sql import functions as F
 
-from ledgercast.models import families
+from ledgercast.models import families, lasso
 from ledgercast.models import training as tr
 from ledgercast.plans import model_jobs as mj
 
@@ -47,9 +47,8 @@ def _objective(x, y, w, b, lam):
 
 def test_lasso_reaches_minimum_and_optimality(spark):
     df, x, y = _planted(spark)
-    model = families.fit_pipeline(families.lasso(), INPUTS, df)
-    lr = model.stages[-1]
-    w, b = lr.coefficients.toArray(), lr.intercept
+    model = lasso.fit_lasso(df, INPUTS)
+    w, b = np.array(model.coefficients), model.intercept
     w_ref, b_ref = _lasso_cd(x, y, families.LASSO_PENALTY, sweeps=2000)
     got, ref = _objective(x, y, w, b, 0.8), _objective(x, y, w_ref, b_ref, 0.8)
     assert got <= ref * (1 + 1e-4)
@@ -64,12 +63,12 @@ def test_lasso_reaches_minimum_and_optimality(spark):
 def test_trees_beat_the_mean_and_reload(spark):
     df, _, y = _planted(spark)
     train, test = df.where("x1 < 1.2"), df.where("x1 >= 1.2")
-    for family in ("gbm", "xgboost"):
+    for family in ("lasso", "gbm", "xgboost"):
         fit = families.fit_family(family, INPUTS, train, test, gbm_rounds=30)
         pred = fit.model.transform(test)
         mse = pred.agg(F.avg((F.col("prediction") - F.col("label")) ** 2)).first()[0]
         var = test.agg(F.var_pop("label")).first()[0]
-        assert mse < var
+        assert mse < var, family
         path = tempfile.mkdtemp(prefix="model-") + "/m"
         tr.save_model(fit.model, path, INPUTS, [("month", "02")])
         again, inputs, levels = tr.load_model(path)
@@ -87,12 +86,28 @@ def test_early_stopping_stops_within_patience(spark):
     assert fit.model.stages[-1].getNumTrees == fit.rounds
 
 
-def test_fit_lasso_horizon_objective_rows(spark, sf001):
+def test_fit_lasso_horizon_meets_optimality(spark, sf001):
     out = mj.fit_lasso_horizon(spark, sf001)
     rows = out.collect()
     assert rows[-1]["feature"] == "(intercept)"
     assert len({r["objective"] for r in rows}) == 1
     assert rows[0]["feature"] == "sales_qty_total_mt"
+    panel = mj._country_panel(spark, sf001, "US")
+    from ledgercast.operators.features import build_features
+    from ledgercast.sources.tables import Tables
+
+    table, inputs = build_features(panel, Tables(spark, sf001).kept_levels, "new_cogs")
+    data = tr.labelled_rows(table, 1, "2020-01-01").select(
+        *[F.col(c).cast("double") for c in inputs], "label").toPandas()
+    x, y = data[inputs].to_numpy(), data["label"].to_numpy()
+    w = np.array([r["coefficient"] for r in rows[:-1]])
+    b = rows[-1]["coefficient"]
+    got = _objective(x, y, w, b, 0.8)
+    assert abs(got - rows[0]["objective"]) <= 1e-6 * got
+    grad = -(x.T @ (y - x @ w - b)) / len(y)
+    scale = np.abs(x.T @ (y - y.mean()) / len(y)).max()
+    viol = np.where(w != 0, np.abs(grad + 0.8 * np.sign(w)), np.maximum(0, np.abs(grad) - 0.8))
+    assert viol.max() <= 1e-4 * scale
 
 
 def test_small_grid_trains_registers_and_forecasts(spark, sf001):
