@@ -217,3 +217,25 @@ SELECT v.model_id, v.model_name, v.version, v.rmse_value, p.rmse_value AS previo
 FROM v LEFT JOIN v p ON p.model_name = v.model_name
  AND p.version = (SELECT max(version) FROM v q WHERE q.model_name = v.model_name AND q.version < v.version)
 """
+
+
+def write_forecast_wide_csv(wide: DataFrame, path: str) -> None:
+    """The wide forecast layout as CSV with a header and no index column, one folder per family."""
+    from ledgercast.sources.sinks import write_csv_per_value
+
+    write_csv_per_value(wide, path, "model_type")
+
+
+PUBLISHED_KEYS = ["country", "file_date", "ship_to_party", "material", "model_type",
+                  "forecast_window"]
+
+
+def publish_forecasts_to(spark: SparkSession, root: str, table_path: str) -> int:
+    """Append the published layout to the table at ``table_path``; returns rows added.
+
+    Files hold at most 10,000 rows; keys already published are skipped, so
+    publishing the same runs again adds nothing.
+    """
+    from ledgercast.sources.sinks import append_new_rows
+
+    return append_new_rows(publish_forecasts(spark, root), table_path, PUBLISHED_KEYS)

@@ -64,3 +64,14 @@ def preview(df: DataFrame, keys: list[str], n: int = 5) -> DataFrame:
 def forecast_origin_dates(df: DataFrame, column: str = "date") -> DataFrame:
     """Forecast files store the origin month as days since 1970-01-01; restore the date."""
     return df.withColumn(column, F.date_from_unix_date(F.col(column).cast("int")))
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None,
+              upper: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """A SQL table over JDBC, read in parallel slices of ``partition_column`` when given."""
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
+                           upperBound=upper, numPartitions=num_partitions, properties=props)
