@@ -57,7 +57,7 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared storage folder: ``spark.checkpoint.dir`` when set, else
     the SQL warehouse folder where Spark keeps managed tables."""
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
