@@ -53,11 +53,6 @@ def format_fiscal_period(date: Column) -> Column:
     return F.concat_ws(".", F.month(date).cast("string"), F.year(date).cast("string"))
 
 
-def add_months_to_origin(origin: Column, months: Column) -> Column:
-    """The month ``months`` after an origin month (December 2019 + 7 is July 2020)."""
-    return F.add_months(origin, months)
-
-
 def month_index(date: Column) -> Column:
     """Months since year 0, so calendar month distances are differences."""
     return F.year(date) * 12 + F.month(date) - 1

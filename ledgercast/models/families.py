@@ -59,15 +59,16 @@ def fit_pipeline(estimator, inputs: list[str], train: DataFrame) -> PipelineMode
 
 def fit_early_stopped(inputs: list[str], train: DataFrame, test: DataFrame,
                       max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
-                      first_rounds: int = 40) -> FitResult:
+                      first_rounds: int | None = None) -> FitResult:
     """Boosted trees stopped ``patience`` rounds after the best held-out RMSE.
 
     Boosting with full sampling is deterministic, so a model of r rounds is
     the prefix of any longer one. The rounds grow geometrically until the best
     round on the test rows is ``patience`` behind (or ``max_rounds`` is
-    reached); the model is then refit at the best round.
+    reached), starting from ``patience + 1`` rounds so that a best first
+    round stops at once; the model is then refit at the best round.
     """
-    rounds = min(first_rounds, max_rounds)
+    rounds = min(first_rounds or patience + 1, max_rounds)
     while True:
         model = fit_pipeline(boosted(rounds), inputs, train)
         tree_model = model.stages[-1]

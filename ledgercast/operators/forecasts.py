@@ -18,7 +18,6 @@ from ledgercast.schema import COMPONENTS, HORIZONS
 
 FORECAST_KEYS = ["source", "origin_date", "ship_to_party", "material", "model_type",
                  "feature_forecasted", "window_prediction"]
-CLEAN_FORECAST_COLUMNS = ["country", *FORECAST_KEYS, "forecast", "scored_at"]
 
 
 def with_forecast_keys(points: DataFrame) -> DataFrame:

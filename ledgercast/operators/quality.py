@@ -15,7 +15,7 @@ from ledgercast.functions.periods import parse_fiscal_period
 from ledgercast.operators.joins import broadcast_within
 from ledgercast.operators.ledger import clean_lines, detail_rows, distinct_lines
 from ledgercast.operators.uploads import current_uploads, has_data_sheet, list_report_files
-from ledgercast.schema import COMPONENTS, COST_LINES, MEASURES, SHEET_COLUMNS, SUM_TYPE
+from ledgercast.schema import COMPONENTS, COST_LINES, MEASURES, SUM_TYPE
 
 NULL_SHARE_LIMIT = 0.3
 
@@ -260,7 +260,3 @@ def row_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     return (raw.unionByName(middle).unionByName(panel)
             .select("step", F.col("step_order").cast("int").alias("step_order"),
                     F.col("n").cast("bigint").alias("n_rows")))
-
-
-def staged_columns() -> list[str]:
-    return ["file_id", "file_stem", "row_no", *SHEET_COLUMNS]

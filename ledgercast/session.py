@@ -7,8 +7,6 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job of the package relies on: UTC timestamps, adaptive
@@ -34,26 +32,6 @@ def build_session(master: str | None = None, app_name: str = "ledgercast",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    Raises when the cluster names none: jobs must not fall back to a
-    machine-local folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jsc_dir = spark.sparkContext.getCheckpointDir()
-        root = jsc_dir if jsc_dir else None
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit output path")
-    return root.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the shared checkpoint folder for one run's tables."""
-    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared storage folder: ``spark.checkpoint.dir`` when set, else
     the SQL warehouse folder where Spark keeps managed tables."""
