@@ -74,3 +74,28 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
     final = Window.partitionBy(*group).orderBy(*order)
     return (kept.withColumn(rank_col, F.row_number().over(final).cast("int"))
             .where(F.col(rank_col) <= k))
+
+
+def global_row_number(df: DataFrame, order: list[str], name: str = "position",
+                      partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in ``order``, computed without a single-task window.
+
+    Rows are range-partitioned on ``order`` and numbered inside each range;
+    the per-range counts (one row per range) give each range's offset. The
+    numbered ranges are materialised first so that the counts and the
+    offsets see the same range boundaries.
+    """
+    from ledgercast.session import cut_lineage
+
+    spark = df.sparkSession
+    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    ranged = df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id())
+    local = Window.partitionBy("__range").orderBy(*order)
+    numbered = cut_lineage(ranged.withColumn("__local", F.row_number().over(local)))
+    sizes = numbered.groupBy("__range").agg(F.count("*").alias("__n"))
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("__range", F.coalesce(F.sum("__n").over(before), F.lit(0))
+                           .alias("__offset"))
+    return (numbered.join(F.broadcast(offsets), "__range")
+            .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
+            .drop("__range", "__local", "__offset"))

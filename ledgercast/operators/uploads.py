@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from ledgercast.functions import paths
+from ledgercast.operators.stats import global_row_number
 
 
 def with_path_parts(files: DataFrame) -> DataFrame:
@@ -61,9 +61,10 @@ def select_report_files(files: DataFrame, country: str = "US", scenario: str | N
                         limit: int | None = None) -> DataFrame:
     """Select uploads by exact path segments and take a slice of the sorted selection.
 
-    The position is a global rank over (path, file_id); the slice is the
-    feature, used to resume a hand-restarted run. A selection with no match is
-    an empty result.
+    The position is a global rank over (path, file_id), numbered per range of
+    the sort order and offset by the sizes of the earlier ranges; the slice is
+    the feature, used to resume a hand-restarted run. A selection with no
+    match is an empty result.
     """
     parts = with_path_parts(files)
     cond = F.col("country") == F.lit(country)
@@ -72,8 +73,7 @@ def select_report_files(files: DataFrame, country: str = "US", scenario: str | N
     if file_name is not None:
         cond = cond & (F.col("file_name") == F.lit(file_name))
     chosen = parts.where(cond).select("file_id", "path", "uploaded_at")
-    ranked = chosen.withColumn(
-        "position", F.row_number().over(Window.orderBy("path", "file_id")).cast("int"))
+    ranked = global_row_number(chosen, ["path", "file_id"])
     out = ranked.where(F.col("position") > offset)
     if limit is not None:
         out = out.where(F.col("position") <= offset + limit)

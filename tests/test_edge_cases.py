@@ -181,3 +181,18 @@ def test_same_series_in_two_countries(spark):
         "new_cogs decimal(24,4)"), measures=["new_cogs"])
     assert panel.count() == 2
     assert len(SHEET_COLUMNS) == 49
+
+
+def test_selection_slice_positions(spark, sf001):
+    from ledgercast.sources.tables import Tables
+    from tests.conftest import duck
+
+    files = Tables(spark, sf001).report_files
+    got = uploads.select_report_files(files, "US", scenario="Actuals", offset=3, limit=5)
+    rows = sorted((r["position"], r["file_id"]) for r in got.collect())
+    ref = duck(sf001).sql("""
+        SELECT position, file_id FROM (
+          SELECT file_id, row_number() OVER (ORDER BY path, file_id) AS position FROM report_files
+          WHERE split_part(path, '/', 1) = 'US' AND split_part(path, '/', 2) = 'Actuals')
+        WHERE position > 3 AND position <= 8 ORDER BY position""").fetchall()
+    assert rows == [tuple(r) for r in ref] and [p for p, _ in rows] == [4, 5, 6, 7, 8]
