@@ -1,7 +1,7 @@
-"""Reference SQL (DuckDB dialect) for the clean ledger, used to test the Spark jobs.
+"""SQL statements (DuckDB dialect) of the clean ledger, used to test the Spark jobs.
 
 The fragments are common table expressions over the stored tables
-``report_files`` and ``report_lines``; query-specific reference SQL builds on
+``report_files`` and ``report_lines``; the statements of single jobs build on
 them with :func:`with_ledger`.
 """
 
@@ -54,7 +54,7 @@ clean_ledger AS (
 
 
 def with_ledger(body: str, extra_ctes: str = "") -> str:
-    """Reference SQL that can refer to ``clean_ledger`` and ``current_uploads``."""
+    """A statement that can refer to ``clean_ledger`` and ``current_uploads``."""
     extra = f",\n{extra_ctes}" if extra_ctes else ""
     return f"WITH {CLEAN_LEDGER_CTES}{extra}\n{body}"
 

@@ -99,7 +99,7 @@ def rows_of_duck(con, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_same_rows(spark_df, con, sql: str, keys: list[str], rel: float = 1e-9):
-    """The Spark result and the reference SQL hold the same rows, matched on keys."""
+    """The Spark result and the SQL statement hold the same rows, matched on keys."""
     scols, srows = rows_of_spark(spark_df)
     dcols, drows = rows_of_duck(con, sql)
     assert [c.lower() for c in scols] == [c.lower() for c in dcols], (scols, dcols)

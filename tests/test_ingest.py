@@ -1,5 +1,5 @@
 """Ingest jobs: staging, loading, merging, resuming, consolidating and publishing,
-checked against reference SQL and for idempotent reruns."""
+checked against SQL statements of the same results and for idempotent reruns."""
 
 from __future__ import annotations
 
