@@ -17,6 +17,7 @@ from ledgercast.operators.ledger import clean_ledger
 from ledgercast.operators.panel import monthly_panel
 from ledgercast.schema import DIMENSIONS, MEASURES, SHEET_COLUMNS
 
+# Every row below is made up for the test.
 D = dt.date
 FILES_SCHEMA = "file_id bigint, path string, uploaded_at timestamp, n_bytes bigint, sheet_names array<string>"
 LINES_SCHEMA = T.StructType(

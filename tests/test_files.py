@@ -17,6 +17,7 @@ from ledgercast.sources import files
 def test_csv_drops_index_and_keeps_zeros(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "panel.csv")
+    # The codes below are made up for the test.
     with open(path, "w") as fh:
         fh.write(",ship_to_party,material,new_cogs\n0,0000000042,07252233CO,1.5\n1,#,075077-200,2\n")
     df = files.read_csv(spark, path, "ship_to_party string, material string, new_cogs decimal(24,4)")

@@ -84,6 +84,7 @@ def _line(period, company, customer, material, qty, blank_3p=False):
 
 
 def _folder():
+    # Company, customers, materials and the unreadable file are made up for the test.
     root = tempfile.mkdtemp(prefix="workbooks-")
     first = os.path.join(root, "US/Actuals/01-2020 US Actuals Profit & Loss detail (U0000).xlsm")
     _write_workbook(first, {16: _header(),
