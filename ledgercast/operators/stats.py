@@ -1,11 +1,13 @@
 """Distributed order statistics that never gather a whole group in one task.
 
-``exact_group_median`` finds the exact median of every group in three
-aggregations: an approximate quantile sketch brackets the middle ranks, rows
-below the bracket are counted, and only the distinct values inside the
-bracket (with their counts) are ranked. The bracket holds a small, bounded
-share of each group, so a group holding a third of all rows is still split
-across tasks by the sketch and count aggregations.
+``exact_group_median`` finds the exact median of every group by narrowing a
+bracket around the middle ranks: each round a quantile sketch of the rows
+still inside a group's bracket gives a narrower bracket and the rows below
+it are counted. Rounds continue until every bracket holds at most
+``bracket_rows`` rows or a single (tied) value; only then are the distinct
+values inside a bracket ranked. The sketches and counts are partial
+aggregations, so a group holding a third of all rows is spread over tasks,
+and the final ranking sees a bounded number of values per group.
 """
 
 from __future__ import annotations
@@ -14,38 +16,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-# Sketch accuracy: rank error of the approximate quantiles is n / accuracy.
-SKETCH_ACCURACY = 10_000
+# Sketch accuracy per round: a round narrows a bracket to about 4 / accuracy of its rows.
+SKETCH_ACCURACY = 1_000
+# Percentages at which each round's sketch is read (0, 1/GRID, ..., 1).
+GRID = 500
+# Largest bracket whose values are ranked directly.
+BRACKET_ROWS = 100_000
+MAX_ROUNDS = 12
 
 
 def exact_group_median(df: DataFrame, keys: list[str], value: str,
-                       accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+                       accuracy: int = SKETCH_ACCURACY, bracket_rows: int = BRACKET_ROWS) -> DataFrame:
     """Exact median of ``value`` per group: the mean of the two middle values for even counts.
 
     Returns one row per group with ``n`` (non-NULL values) and ``median``.
     """
-    vals = df.select(*keys, F.col(value).alias("__v")).where(F.col("__v").isNotNull())
+    from ledgercast.session import cut_lineage
+
+    vals = cut_lineage(df.select(*keys, F.col(value).cast("double").alias("__v"))
+                       .where(F.col("__v").isNotNull()))
     margin = 2.0 / accuracy
-    lo_q, hi_q = max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)
-    bounds = vals.groupBy(*keys).agg(
-        F.count("*").alias("n"),
-        F.min("__v").alias("__min"), F.max("__v").alias("__max"),
-        F.percentile_approx("__v", [lo_q, hi_q], accuracy).alias("__q"))
-    bounds = bounds.select(
-        *keys, "n",
-        (F.when(F.lit(lo_q) <= 0, F.col("__min")).otherwise(F.col("__q")[0])).alias("__lo"),
-        (F.when(F.lit(hi_q) >= 1, F.col("__max")).otherwise(F.col("__q")[1])).alias("__hi"))
-    tagged = vals.join(bounds, keys)
-    below = (tagged.groupBy(*keys)
-             .agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below")))
-    inside = (tagged.where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+    bounds = vals.groupBy(*keys).agg(F.count("*").alias("n"), F.min("__v").alias("__lo"),
+                                     F.max("__v").alias("__hi"))
+    bounds = cut_lineage(bounds.select(
+        *keys, "n", "__lo", "__hi", F.lit(0).cast("bigint").alias("__below"),
+        F.col("n").alias("__inside"),
+        F.floor((F.col("n") + 1) / 2).cast("bigint").alias("__k1"),
+        F.ceil((F.col("n") + 1) / 2).cast("bigint").alias("__k2")))
+    wide = (F.col("__inside") > bracket_rows) & (F.col("__lo") < F.col("__hi"))
+    for _ in range(MAX_ROUNDS):
+        if bounds.where(wide).limit(1).count() == 0:
+            break
+        inside = (vals.join(bounds.where(wide), keys)
+                  .where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi"))))
+        frac_lo = F.greatest(F.lit(0.0), (F.col("__k1") - F.col("__below")) / F.col("__inside")
+                             - F.lit(margin))
+        frac_hi = F.least(F.lit(1.0), (F.col("__k2") - F.col("__below")) / F.col("__inside")
+                          + F.lit(margin))
+        sketched = inside.groupBy(*keys).agg(
+            F.percentile_approx("__v", [i / GRID for i in range(GRID + 1)], accuracy).alias("__q"))
+        narrowed = sketched.join(bounds.where(wide), keys).select(
+            *keys,
+            F.element_at("__q", (F.floor(frac_lo * GRID) + 1).cast("int")).alias("__nlo"),
+            F.element_at("__q", (F.ceil(frac_hi * GRID) + 1).cast("int")).alias("__nhi"))
+        counted = (inside.join(narrowed, keys)
+                   .groupBy(*keys).agg(
+                       F.count_if(F.col("__v") < F.col("__nlo")).alias("__nbelow"),
+                       F.count_if((F.col("__v") >= F.col("__nlo")) & (F.col("__v") <= F.col("__nhi")))
+                       .alias("__ninside"),
+                       F.first("__nlo").alias("__nlo"), F.first("__nhi").alias("__nhi")))
+        bounds = cut_lineage(
+            bounds.join(counted, keys, "left").select(
+                *keys, "n", "__k1", "__k2",
+                F.coalesce("__nlo", "__lo").alias("__lo"), F.coalesce("__nhi", "__hi").alias("__hi"),
+                (F.col("__below") + F.coalesce("__nbelow", F.lit(0))).alias("__below"),
+                F.coalesce("__ninside", "__inside").alias("__inside")))
+    inside = (vals.join(bounds, keys)
+              .where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
               .groupBy(*keys, "__v").agg(F.count("*").alias("__c")))
     w = Window.partitionBy(*keys).orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.join(below, keys).join(bounds.select(*keys, "n"), keys)
+    ranked = (inside.join(bounds.select(*keys, "n", "__below", "__k1", "__k2"), keys)
               .withColumn("__upto", F.col("__below") + F.sum("__c").over(w))
               .withColumn("__from", F.col("__upto") - F.col("__c") + 1))
-    k1 = F.floor((F.col("n") + 1) / 2)
-    k2 = F.ceil((F.col("n") + 1) / 2)
+    k1, k2 = F.col("__k1"), F.col("__k2")
     picked = ranked.groupBy(*keys, "n").agg(
         F.max(F.when((F.col("__from") <= k1) & (k1 <= F.col("__upto")), F.col("__v"))).alias("__a"),
         F.max(F.when((F.col("__from") <= k2) & (k2 <= F.col("__upto")), F.col("__v"))).alias("__b"))

@@ -197,3 +197,21 @@ def test_selection_slice_positions(spark, sf001):
           WHERE split_part(path, '/', 1) = 'US' AND split_part(path, '/', 2) = 'Actuals')
         WHERE position > 3 AND position <= 8 ORDER BY position""").fetchall()
     assert rows == [tuple(r) for r in ref] and [p for p, _ in rows] == [4, 5, 6, 7, 8]
+
+
+def test_exact_median_with_hot_group_and_ties(spark):
+    import random
+
+    from ledgercast.operators.stats import exact_group_median
+
+    rnd = random.Random(3)
+    rows = [("hot", float(rnd.randint(0, 5000))) for _ in range(30000)]
+    rows += [("hot", 2500.0)] * 10000
+    rows += [("odd", v) for v in (5.0, 1.0, 3.0)] + [("even", v) for v in (4.0, 1.0, 3.0, 2.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: (r["n"], r["median"])
+           for r in exact_group_median(df, ["g"], "v", accuracy=200, bracket_rows=50).collect()}
+    hot = sorted(v for g, v in rows if g == "hot")
+    expected = (hot[(len(hot) - 1) // 2] + hot[len(hot) // 2]) / 2
+    assert got["hot"] == (40000, expected) and expected == 2500.0
+    assert got["odd"] == (3, 3.0) and got["even"] == (4, 2.5)
