@@ -183,12 +183,12 @@ def read_workbooks(spark: SparkSession, root: str, glob: str = WORKBOOK_GLOB,
 
     ``kind`` is 'sheets' (one per workbook, with ``sheet_names``), 'header',
     'row' or 'error' (an unreadable file, with the error name as its cell).
-    The input is repartitioned by path so that workbooks spread over tasks.
+    Workbooks are decoded in the tasks that read them (file splits spread
+    them over tasks), so their bytes are never shuffled.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
              .option("pathGlobFilter", glob).load(root).select("path", "content"))
-    n = max(1, spark.sparkContext.defaultParallelism)
-    return files.repartition(n, "path").mapInArrow(
+    return files.mapInArrow(
         lambda it: _decode_batches(it, sheet, header_row, first, last), DECODED_SCHEMA)
 
 
