@@ -135,3 +135,18 @@ def test_header_names_normalise(spark):
     names = wb.header_names(wb.read_workbooks(spark, root)).first()["header"]
     assert names[0] == "fiscal_year_period" and names[1] == "company_name"
     assert wb.normalize_header("Supplies & Packaging") == "supplies_and_packaging"
+
+
+def test_workbook_folder_loads_into_ledger_tables(spark):
+    from ledgercast.plans import workbook_jobs
+
+    root = _folder()
+    out = tempfile.mkdtemp(prefix="wb-load-")
+    assert workbook_jobs.load_workbook_folder(spark, root, out).count() == 3
+    again = workbook_jobs.load_workbook_folder(spark, root, out)
+    assert again.count() == 3
+    assert sorted(r["table_name"] for r in again.select("table_name").distinct().collect()) == [
+        "pl_data_actuals", "pl_data_le0"]
+    assert workbook_jobs.stage_workbook_folder(spark, root, f"{out}/staged") == 3
+    _, _, errors = workbook_jobs.workbook_tables(spark, root)
+    assert [r["path"].rsplit("/", 1)[1] for r in errors.collect()] == ["broken.xlsx"]
