@@ -41,6 +41,7 @@ def parse_fiscal_period(period: Column) -> Column:
 
     The text is trimmed; it must be digits, one dot, digits; the month must be
     1..12 and the year text at most four characters, right-padded with '0'.
+    A year that pads to 0 is no calendar date and counts as not parseable.
     """
     month = period_month(period)
     year = period_year(period)
