@@ -42,11 +42,11 @@ def _files(spark, rows):
 
 def test_period_repair(spark):
     texts = ["1.202", "12.2019", "001.2021", "3.2", "6.2015", " 10.2016 ", "13.2020", "1.20201",
-             "x", None, "03.2019"]
+             "x", None, "03.2019", "1.0"]
     df = spark.createDataFrame([(t,) for t in texts], "p string")
     got = [r[0] for r in df.select(parse_fiscal_period(F.col("p"))).collect()]
     assert got == [D(2020, 1, 1), D(2019, 12, 1), D(2021, 1, 1), D(2000, 3, 1), D(2015, 6, 1),
-                   D(2016, 10, 1), None, None, None, None, D(2019, 3, 1)]
+                   D(2016, 10, 1), None, None, None, None, D(2019, 3, 1), None]
 
 
 def test_subtotal_in_the_middle_and_blank_fills(spark):
