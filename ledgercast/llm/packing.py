@@ -191,6 +191,6 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 20
         yield rows.assign(sequence_id=np.array(at, np.int64) * (capacity + 1), offset=np.array(offsets, np.int64))[PLAN]
 
     # fewer than m pieces of each class m miss a full sequence: some thousands at most, whatever the input
-    rest = placed.where(~F.col("full")).select(PLAN[:-2]).coalesce(1)
+    rest = placed.where(~F.col("full")).select(PLAN[:-2]).repartition(1)
     types = {**PIECES, "sequence_id": "long", "offset": "long"}
     return packed.unionByName(rest.mapInPandas(fit_rest, ", ".join(f"{c} {types[c]}" for c in PLAN)))
