@@ -11,14 +11,13 @@ Document frequencies are counted over all documents, for 2^20 hashed classes of
 shingles, and rounded inverse frequencies make all weights small integers. The
 draws of a shingle then come from tables made once.
 
-Equal texts are one node from the start. Within a band's bucket, members are
-compared with two of them, not with each other; further rounds compare what is
-still apart through other members, until a round finds nothing new.
+Equal texts are one node from the start. The members of a small bucket are
+compared with each other, those of a large one with four of them; further turns
+compare what is still apart with other members, until a turn finds nothing new.
 """
 
 from __future__ import annotations
 
-import re
 from collections import OrderedDict
 from collections.abc import Iterator
 
@@ -26,38 +25,57 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.common import WordCache, checkpointed, text_key
+from ledgercast.llm.common import checkpointed, text_key
 
 SHINGLE = 5
 CLASS_BITS, SLICE_BITS = 20, 12
 BANDS, ROWS = 14, 4
 DRAW_BITS, TABLE_WEIGHTS = 16, 48
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-OUTER = re.compile(r"^\W+|\W+$")
+#: Buckets of up to so many members are compared in full, larger ones through some members of each.
+SMALL_BUCKET = 8
+#: Bytes of words in lower-cased UTF-8: ASCII letters and digits, and all parts of other letters.
+WORD_BYTES = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 
 
-def _word_hash(word: str) -> int:
-    return xxhash.xxh64_intdigest(OUTER.sub("", word) or word)
+class Powers:
+    """Powers of an odd base modulo 2^64 and their inverses, as many as the longest text so far has bytes."""
 
+    base, inverse = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 
-def word_cache() -> WordCache:
-    return WordCache(_word_hash)
+    def __init__(self):
+        self.up = self.down = np.zeros(0, np.uint64)
 
+    def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > len(self.up):
+            size = 1 << n.bit_length()
+            self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(size - 1, x, np.uint64))) for x in (self.base, self.inverse))
+        return self.up[:n], self.down[:n]
 
-def shingles(text: str | None, hash_of: WordCache) -> np.ndarray:
+
+POWERS = Powers()
+
+
+def shingles(text: str | None) -> np.ndarray:
     """64-bit codes of all shingles in text order. A text of fewer than five words has one; one without words none.
 
-    Case and punctuation around words don't count.
+    Case, white space and ASCII punctuation don't count. A word's code is a
+    difference of two running sums over the text's bytes, moved to the origin.
     """
-    words = (text or "").lower().split()
-    hashes = np.fromiter(map(hash_of.__getitem__, words), np.uint64, len(words))
+    data = np.frombuffer((text or "").lower().encode(), np.uint8)
+    edges = np.flatnonzero(np.diff(WORD_BYTES[data].view(np.int8), prepend=np.int8(0), append=np.int8(0)))
+    first, last = edges[::2], edges[1::2]
+    up, down = POWERS.first(len(data))
+    sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * up))
+    words = (sums[last] - sums[first]) * down[first]
+    words ^= words >> np.uint64(29)
     size = min(SHINGLE, len(words))
     codes = np.zeros(len(words) - size + 1 if size else 0, np.uint64)
     for i in range(size):
-        codes = (codes ^ hashes[i:i + len(codes)]) * FACTOR
+        codes = (codes ^ words[i:i + len(codes)]) * FACTOR
         codes ^= codes >> np.uint64(32)
     return codes
 
@@ -70,13 +88,13 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     pieces, width = 1 << (CLASS_BITS - SLICE_BITS), 1 << SLICE_BITS
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals, hash_of, n = np.zeros(1 << CLASS_BITS, np.int64), word_cache(), 0
+        totals, n = np.zeros(1 << CLASS_BITS, np.int64), 0
         for rows in batches:
             for text in rows.text:
-                totals[np.unique(shingles(text, hash_of) >> np.uint64(64 - CLASS_BITS))] += 1
+                totals[np.unique(shingles(text) >> np.uint64(64 - CLASS_BITS))] += 1
             n += len(rows)
         if n:
-            yield pd.DataFrame({"slice": range(pieces), "part": TaskContext.get().partitionId() % 64, "n": n,
+            yield pd.DataFrame({"slice": range(pieces), "part": TaskContext.get().partitionId() // 64, "n": n,
                                 "counts": [x.tobytes() for x in totals.reshape(pieces, width)]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
@@ -93,9 +111,9 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return np.clip(np.rint(np.log((rows.n.iloc[0] + 1) / (counts + 1))), 1, 40).astype(np.uint8)
 
 
-def weighted_shingles(text: str | None, hash_of: WordCache, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def weighted_shingles(text: str | None, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingle codes, ascending, and their integer weights."""
-    codes, counts = np.unique(shingles(text, hash_of), return_counts=True)
+    codes, counts = np.unique(shingles(text), return_counts=True)
     return codes, counts * classes[codes >> np.uint64(64 - CLASS_BITS)]
 
 
@@ -151,11 +169,11 @@ def signatures(texts: DataFrame, classes: np.ndarray) -> DataFrame:
     """Node and bands of each document. The node is a 128-bit digest of its shingles; null without any."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hash_of, sampler = word_cache(), WeightedSampler()
+        sampler = WeightedSampler()
         for rows in batches:
             nodes, bands = [], []
             for text in rows.text:
-                codes = shingles(text, hash_of)
+                codes = shingles(text)
                 nodes.append(xxhash.xxh3_128_digest(codes.tobytes()) if len(codes) else None)
                 codes, counts = np.unique(codes, return_counts=True)
                 weights = counts * classes[codes >> np.uint64(64 - CLASS_BITS)]
@@ -169,11 +187,11 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, classes: np.ndarray, simil
     """The pairs (a, b) whose whole texts are similar enough. ``texts`` has node and text."""
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hash_of, seen = word_cache(), OrderedDict()
+        seen = OrderedDict()
 
         def weighted(node: bytes, text: str) -> tuple[np.ndarray, np.ndarray]:
             if node not in seen:
-                seen[node] = weighted_shingles(text, hash_of, classes)
+                seen[node] = weighted_shingles(text, classes)
                 if len(seen) > 16:
                     seen.popitem(last=False)
             seen.move_to_end(node)
@@ -212,15 +230,23 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
-def candidate_pairs(members: DataFrame, salt: int) -> DataFrame:
-    """Pairs (a, b) of each bucket's members (bucket, node, root) with two of them, if they are still apart."""
-    order = F.col("node") if salt == 0 else F.struct(F.xxhash64("node", F.lit(salt)), "node")
-    one = F.struct("node", "root")
-    centres = members.groupBy("bucket").agg(F.min_by(one, order).alias("low"), F.max_by(one, order).alias("high"))
-    centres = centres.where(F.col("low") != F.col("high"))
-    met = members.join(centres, "bucket").select("node", "root", F.explode(F.array("low", "high")).alias("other"))
-    return (met.where(F.col("root") != F.col("other.root"))
-            .select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b")).distinct())
+def ordered_pairs(one: str, other: str) -> list[Column]:
+    return [F.greatest(one, other).alias("a"), F.least(one, other).alias("b")]
+
+
+def small_bucket_pairs(members: DataFrame) -> DataFrame:
+    """All pairs (a, b) of members (bucket, size, node) of small buckets."""
+    small = members.where(F.col("size") <= SMALL_BUCKET)
+    others = small.select("bucket", F.col("node").alias("other"))
+    return small.join(others, "bucket").where("node < other").select(*ordered_pairs("node", "other")).distinct()
+
+
+def large_bucket_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of members (bucket, node, root) with four of their bucket, others each turn, if they are still apart."""
+    one, orders = F.struct("node", "root"), [F.struct(F.xxhash64("node", F.lit(2 * turn + i)), "node") for i in (0, 1)]
+    centres = members.groupBy("bucket").agg(F.array(*(f(one, o) for o in orders for f in (F.min_by, F.max_by))).alias("centres"))
+    met = members.join(centres, "bucket").select("node", "root", F.explode("centres").alias("other"))
+    return met.where(F.col("root") != F.col("other.root")).select(*ordered_pairs("node", "other.node")).distinct()
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -237,24 +263,21 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     nodes = (signed.where(F.col("node").isNotNull())
              .groupBy("node").agg(F.any_value("bands").alias("bands"), F.min(F.struct("doc_id", "key")).alias("home")))
     spread = nodes.select("node", "home", F.explode("bands").alias("bucket"))
-    shared = spread.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = spread.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = checkpointed(spread.join(shared, "bucket"))
     home = members.select("node", F.col("home.doc_id").alias("home_id"), F.col("home.key").alias("key")).distinct()
     candidates = checkpointed(texts.join(home, (texts.doc_id.eqNullSafe(home.home_id)) & (texts.key == home.key))
                               .select("node", "text").dropDuplicates(["node"]))
-    members = members.select("bucket", "node")
-    links = tested = roots = None
-    for salt in range(1 << 30):
-        placed = (members.withColumn("root", F.col("node")) if roots is None else
-                  members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        pairs = candidate_pairs(placed, salt)
-        pairs = checkpointed(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
+    large = checkpointed(members.where(F.col("size") > SMALL_BUCKET).select("bucket", "node"))
+    tested = checkpointed(small_bucket_pairs(members).union(large_bucket_pairs(large.withColumn("root", F.col("node")), 0)).distinct())
+    links, roots, turn = checkpointed(similar_pairs(tested, candidates, classes, similarity)), None, 0
+    found = links
+    while not found.isEmpty():
+        roots, turn = connected(links), turn + 1
+        placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        pairs = checkpointed(large_bucket_pairs(placed, turn).join(tested, ["a", "b"], "left_anti"))
         found = checkpointed(similar_pairs(pairs, candidates, classes, similarity))
-        tested = pairs if tested is None else tested.union(pairs)
-        links = found if links is None else links.union(found)
-        if found.isEmpty():
-            break
-        roots = connected(links)
+        tested, links = checkpointed(tested.union(pairs)), checkpointed(links.union(found))
     if roots is None:
         grouped = signed.withColumn("root", F.col("node"))
     else:
