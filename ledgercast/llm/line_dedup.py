@@ -81,7 +81,7 @@ def repeated_runs(documents: DataFrame, min_words: int) -> DataFrame:
     lines = document_lines(documents, min_words)
     lines = checkpointed(lines.join(ranked(lines, "id1", "id2"), ["id1", "id2"]).drop("id1", "id2")
                          .withColumnRenamed("pair_rank", "rank").dropDuplicates(PLACE))
-    longest = lines.agg(F.max(F.greatest("ahead", "back"))).first()[0] or 0
+    longest = max(lines.agg(F.max(F.greatest("ahead", "back"))).first()[0] or 0, 1)
     windows = lines.select("doc", "key", "pos", F.col("ahead").alias("n"), F.col("line").alias("first"),
                            F.col("ahead_last").alias("last")).union(
         lines.select("doc", "key", F.col("pos") - F.col("back") + 1, "back", "back_first", "line"))
