@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 class WordCache(dict):
     """Remembers what a function returns for a word; forgets all once it holds ``limit`` words."""
 
-    def __init__(self, compute: Callable, limit: int = 400_000):
+    def __init__(self, compute: Callable, limit: int = 150_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

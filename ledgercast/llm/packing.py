@@ -33,7 +33,7 @@ PIECES = {"doc_id": "long", "start": "long", "length": "long", "ids_crc32": "lon
           "worker": "int", "kind": "int", "place": "long"}
 PLAN = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 UNUSUAL = regex.compile(r"[\x00-\x08\x0e-\x1f\x7f-\x9f]")  # libraries differ on which of these are white space
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 
 class WordTokenizer:
@@ -44,7 +44,7 @@ class WordTokenizer:
     tokenizer's own model; texts with unusual spaces go through it whole.
     """
 
-    def __init__(self, path: str, end_id: int, limit: int = 500_000):
+    def __init__(self, path: str, end_id: int, limit: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text

@@ -93,7 +93,7 @@ def fit_noisy_or(texts: list[str], labels: np.ndarray, sample_weights: np.ndarra
     return ToxicityModel({f: float(w) for f, w in zip(names, parameters) if w}, float(parameters[-1]))
 
 
-def train_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000) -> ToxicityModel:
+def train_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2000) -> ToxicityModel:
     """Learn from at most ``per_class`` documents of each label; the bounded sample is fitted in one task."""
     sample = training_sample(documents, labels, "toxic", per_class)
 
