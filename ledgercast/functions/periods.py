@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PERIOD_PATTERN = r"^[0-9]+\.[0-9]+$"
+PERIOD_PATTERN = r"^[0-9]+\.[0-9]+\z"
 
 
 def _period_parts(period: Column) -> tuple[Column, Column, Column]:
-    text = F.trim(period)
+    text = F.regexp_replace(period, r"^\s+|\s+\z", "")
     shaped = text.rlike(PERIOD_PATTERN)
     month_text = F.split_part(text, F.lit("."), F.lit(1))
     year_text = F.split_part(text, F.lit("."), F.lit(2))

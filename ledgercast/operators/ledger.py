@@ -38,9 +38,12 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     kept. The window sorts only by the two integer keys and computes one
     row number, where a grouped "first of every column" would evaluate one
     aggregate per column in a sort-based aggregation; columns that later
-    steps do not use are pruned below the window.
+    steps do not use are pruned below the window. Scenario, country and date
+    are equal in all copies of a row; as part of the key they let Spark apply
+    later filters on them below the shuffle.
     """
-    w = Window.partitionBy("file_id", "row_no").orderBy(F.lit(1))
+    same = [c for c in ("scenario", "country", "date") if c in lines.columns]
+    w = Window.partitionBy("file_id", "row_no", *same).orderBy(F.lit(1))
     return lines.withColumn("__copy", F.row_number().over(w)).where(F.col("__copy") == 1).drop("__copy")
 
 

@@ -65,7 +65,7 @@ def customer_id_repair(lines: DataFrame) -> DataFrame:
     """
     counts = (detail_rows(lines).where(F.col("ship_to_party").isNotNull())
               .groupBy("ship_to_party").agg(F.count("*").alias("n_rows")))
-    short = (counts.where(F.col("ship_to_party").rlike(r"^[0-9]{1,9}$"))
+    short = (counts.where(F.col("ship_to_party").rlike(r"^[0-9]{1,9}\z"))
              .withColumn("repaired", F.lpad("ship_to_party", 10, "0")))
     seen = counts.select(F.col("ship_to_party").alias("repaired"), F.lit(True).alias("seen"))
     return (short.join(seen, "repaired", "left")
@@ -78,8 +78,8 @@ def validate_report_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     known = broadcast_within(files.select("file_id", F.lit(True).alias("__known")), files)
     rows = distinct_lines(detail_rows(lines)).join(known, "file_id", "left")
     period_ok = parse_fiscal_period(F.col("fiscal_year_period")).isNotNull()
-    customer_ok = (F.col("ship_to_party") == "#") | F.col("ship_to_party").rlike(r"^[0-9]{10}$")
-    material_ok = F.col("material").rlike(r"^[0-9A-Z-]{10}$")
+    customer_ok = (F.col("ship_to_party") == "#") | F.col("ship_to_party").rlike(r"^[0-9]{10}\z")
+    material_ok = F.col("material").rlike(r"^[0-9A-Z-]{10}\z")
     any_null = F.lit(False)
     for c in COMPONENTS:
         any_null = any_null | F.col(c).isNull()

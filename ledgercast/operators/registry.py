@@ -64,12 +64,14 @@ def model_leaderboard(latest: DataFrame) -> DataFrame:
 def rmse_history(registry: DataFrame) -> DataFrame:
     """Each registration's RMSE against the previous version of the same model."""
     latest_ids = latest_models(registry).select("model_id", F.lit(True).alias("__latest"))
-    w = Window.partitionBy("model_name").orderBy("version", "registered_at", "model_id")
+    # all rows of lower versions; of those that share a version number the last registered counts
+    lower = (Window.partitionBy("model_name").orderBy("version")
+             .rangeBetween(Window.unboundedPreceding, -1))
+    previous = F.max(F.struct("version", "registered_at", "model_id",
+                              parse_rmse(F.col("rmse")).alias("value"))).over(lower)
     rows = registry.select("model_id", "model_name", "version",
-                           parse_rmse(F.col("rmse")).alias("rmse_value"),
-                           F.lag("version").over(w).alias("__pv"),
-                           F.lag(parse_rmse(F.col("rmse"))).over(w).alias("__prev"))
-    prev = F.when(F.col("__pv") < F.col("version"), F.col("__prev"))
+                           parse_rmse(F.col("rmse")).alias("rmse_value"), previous.alias("__prev"))
+    prev = F.col("__prev.value")
     return (rows.join(latest_ids, "model_id", "left")
             .select("model_id", "model_name", "version", "rmse_value",
                     prev.alias("previous_rmse"), (F.col("rmse_value") - prev).alias("change"),

@@ -7,6 +7,8 @@ filters into the scan, so callers select only what they use.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = [
@@ -28,6 +30,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> tuple[str, str | None, str]:
+    """Where a stream finds a table's files: folder, file name filter, and a digest of the files.
+
+    The digest covers names, sizes and modification times, so it changes when
+    the table is rewritten or extended.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, found = system.listFiles(path, True), []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    digest = hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+    if system.getFileStatus(path).isDirectory():
+        return table_path(root, name), None, digest
+    return root, f"{name}.parquet", digest
+
+
 class Tables:
     """Lazy handle on the tables below one root folder."""
 

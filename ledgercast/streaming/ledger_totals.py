@@ -2,8 +2,8 @@
 
 Raw sheet rows stream in, upload after upload; each row is joined to the
 static upload listing (broadcast) for its path and upload time. Copies of a
-row (same file_id and row_no) are dropped with state bounded by an upload
-time watermark. Each micro-batch is cleaned by the ledger rules and summed
+row (same file_id and row_no) are dropped however late they arrive, so the
+state holds the two numbers of every row seen. Each micro-batch is cleaned by the ledger rules and summed
 per upload, customer, material and month into a contributions table,
 written to a partition named by the batch id (rewritten when a batch is
 replayed after a restart). The totals are the contributions of the current
@@ -24,7 +24,6 @@ from ledgercast.schema import COMPONENTS, SUM_TYPE
 from ledgercast.sources import sinks
 
 TOTAL_KEYS = ["scenario", "country", "date", "ship_to_party", "material"]
-COPY_WATERMARK = "31 days"
 
 
 def start_ledger_stream(spark: SparkSession, source_dir: str, files: DataFrame, store: str,
@@ -42,8 +41,7 @@ def start_ledger_stream(spark: SparkSession, source_dir: str, files: DataFrame,
         paths.path_scenario(F.col("path")).alias("scenario"),
         paths.path_file_name(F.col("path")).alias("file_name")), files)
     rows = (reader.parquet(source_dir).join(meta, "file_id")
-            .withWatermark("uploaded_at", COPY_WATERMARK)
-            .dropDuplicatesWithinWatermark(["file_id", "row_no"]))
+            .dropDuplicates(["file_id", "row_no"]))
 
     def contribute(batch: DataFrame, batch_id: int) -> None:
         clean = clean_lines(detail_rows(batch), extra=["path", "uploaded_at"])
