@@ -57,16 +57,27 @@ def fit_pipeline(estimator, inputs: list[str], train: DataFrame) -> PipelineMode
     return Pipeline(stages=[assembler(inputs), estimator]).fit(train)
 
 
+def best_round(curve: list[float], patience: int) -> tuple[int, bool]:
+    """The best round (from 1) up to the first ``patience`` rounds without a gain, and whether these were seen."""
+    best = 0
+    for i, error in enumerate(curve):
+        if error < curve[best]:
+            best = i
+        elif i - best >= patience:
+            return best + 1, True
+    return best + 1, False
+
+
 def fit_early_stopped(inputs: list[str], train: DataFrame, test: DataFrame,
                       max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
                       first_rounds: int | None = None) -> FitResult:
     """Boosted trees stopped ``patience`` rounds after the best held-out RMSE.
 
     Boosting with full sampling is deterministic, so a model of r rounds is
-    the prefix of any longer one. The rounds grow geometrically until the best
-    round on the test rows is ``patience`` behind (or ``max_rounds`` is
-    reached), starting from ``patience + 1`` rounds so that a best first
-    round stops at once; the model is then refit at the best round.
+    the prefix of any longer one. The rounds grow geometrically until
+    ``patience`` rounds in a row bring no gain on the test rows (or
+    ``max_rounds`` is reached), starting from ``patience + 1`` rounds so that a
+    best first round stops at once; the model is then refit at the best round.
     """
     rounds = min(first_rounds or patience + 1, max_rounds)
     while True:
@@ -74,8 +85,8 @@ def fit_early_stopped(inputs: list[str], train: DataFrame, test: DataFrame,
         tree_model = model.stages[-1]
         assembled = model.stages[0].transform(test)
         curve = tree_model.evaluateEachIteration(assembled, "squared")
-        best = min(range(len(curve)), key=lambda i: curve[i]) + 1
-        if rounds - best >= patience or rounds >= max_rounds:
+        best, stopped = best_round(curve, patience)
+        if stopped or rounds >= max_rounds:
             break
         rounds = min(max_rounds, max(2 * rounds, best + patience))
     if best != rounds:
