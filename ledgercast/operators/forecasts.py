@@ -117,6 +117,20 @@ def forecast_accuracy(errors: DataFrame) -> DataFrame:
         F.when(F.col("__var") != 0, 1 - F.col("__mse") / F.col("__var")).alias("r2"))
 
 
+def accuracy_by_origin(errors: DataFrame) -> DataFrame:
+    """RMSE, MAE, bias and weighted percentage error per country, family, component and origin month.
+
+    Only finite errors count. ``n_horizons`` tells how many horizons have been
+    realised; late origins have few.
+    """
+    finite = F.col("error").isNotNull() & ~F.isnan("error") & (F.abs("error") < float("inf"))
+    per = errors.where(finite).groupBy("country", "model_type", "feature_forecasted", "origin_date").agg(
+        F.count("*").alias("n"), F.countDistinct("window_prediction").cast("int").alias("n_horizons"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"), F.avg(F.abs("error")).alias("mae"),
+        F.avg("error").alias("bias"), F.sum(F.abs("error")).alias("__off"), F.sum(F.abs("actual")).alias("__size"))
+    return per.withColumn("wape", F.when(F.col("__size") != 0, F.col("__off") / F.col("__size"))).drop("__off", "__size")
+
+
 def _family_values(clean: DataFrame) -> DataFrame:
     return (_known_series(clean)
             .groupBy("country", "origin_date", "ship_to_party", "material", "feature_forecasted",

@@ -48,6 +48,11 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return fc.forecast_accuracy(forecast_errors(spark, root))
 
 
+def forecast_vs_actual_by_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of each family per origin month, to see whether model quality drifts."""
+    return fc.accuracy_by_origin(forecast_errors(spark, root))
+
+
 def forecast_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of the families' forecasts."""
     return fc.forecast_ensemble(clean_forecasts(spark, root))
@@ -146,6 +151,14 @@ FORECAST_ACCURACY_SQL = with_ledger(
 FROM errors GROUP BY ALL""",
     CLEAN_FORECASTS_CTE + ",\n" + panel_cte() + ",\n" + _ACTUAL_LONG + f",\nerrors AS (\n{_ERRORS_BODY}\n)")
 
+FORECAST_VS_ACTUAL_BY_ORIGIN_SQL = with_ledger(
+    """SELECT country, model_type, feature_forecasted, origin_date, count(*) AS n,
+       CAST(count(DISTINCT window_prediction) AS INTEGER) AS n_horizons,
+       sqrt(avg(error * error)) AS rmse, avg(abs(error)) AS mae, avg(error) AS bias,
+       CASE WHEN sum(abs(actual)) <> 0 THEN sum(abs(error)) / sum(abs(actual)) END AS wape
+FROM errors WHERE isfinite(error) GROUP BY ALL""",
+    CLEAN_FORECASTS_CTE + ",\n" + panel_cte() + ",\n" + _ACTUAL_LONG + f",\nerrors AS (\n{_ERRORS_BODY}\n)")
+
 FORECAST_ENSEMBLE_SQL = _with_forecasts("""
 SELECT country, origin_date, ship_to_party, material, feature_forecasted, window_prediction,
        CAST(count(value) AS INTEGER) AS n_families, avg(value) AS ensemble, max(value) - min(value) AS spread
