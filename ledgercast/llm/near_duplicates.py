@@ -12,8 +12,8 @@ shingles, and rounded inverse frequencies make all weights small integers. The
 draws of a shingle then come from tables made once.
 
 Equal texts are one node from the start. The members of a small bucket are
-compared with each other, those of a large one with four of them; further turns
-compare what is still apart with other members, until a turn finds nothing new.
+compared with each other, those of a large one with one of them; further turns
+compare what is still apart with four others, until a turn finds nothing new.
 """
 
 from __future__ import annotations
@@ -242,9 +242,13 @@ def small_bucket_pairs(members: DataFrame) -> DataFrame:
 
 
 def large_bucket_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of members (bucket, node, root) with four of their bucket, others each turn, if they are still apart."""
+    """Pairs (a, b) of members (bucket, node, root) with some of their bucket, others each turn, if they are still apart.
+
+    In the first turn one member is enough to join most of a group; later turns take four.
+    """
     one, orders = F.struct("node", "root"), [F.struct(F.xxhash64("node", F.lit(2 * turn + i)), "node") for i in (0, 1)]
-    centres = members.groupBy("bucket").agg(F.array(*(f(one, o) for o in orders for f in (F.min_by, F.max_by))).alias("centres"))
+    chosen = [f(one, o) for o in orders for f in (F.min_by, F.max_by)][:4 if turn else 1]
+    centres = members.groupBy("bucket").agg(F.array(*chosen).alias("centres"))
     met = members.join(centres, "bucket").select("node", "root", F.explode("centres").alias("other"))
     return met.where(F.col("root") != F.col("other.root")).select(*ordered_pairs("node", "other.node")).distinct()
 
@@ -272,7 +276,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     tested = checkpointed(small_bucket_pairs(members).union(large_bucket_pairs(large.withColumn("root", F.col("node")), 0)).distinct())
     links, roots, turn = checkpointed(similar_pairs(tested, candidates, classes, similarity)), None, 0
     found = links
-    while not found.isEmpty():
+    while turn == 0 or not found.isEmpty():
         roots, turn = connected(links), turn + 1
         placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         pairs = checkpointed(large_bucket_pairs(placed, turn).join(tested, ["a", "b"], "left_anti"))
