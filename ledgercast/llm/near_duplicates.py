@@ -12,8 +12,9 @@ shingles, and rounded inverse frequencies make all weights small integers. The
 draws of a shingle then come from tables made once.
 
 Equal texts are one node from the start. The members of a small bucket are
-compared with each other, those of a large one with one of them; further turns
-compare what is still apart with four others, until a turn finds nothing new.
+compared with each other, those of a large one with its most central member;
+further turns compare what is still apart with the next four, until a turn
+finds nothing new.
 """
 
 from __future__ import annotations
@@ -241,16 +242,22 @@ def small_bucket_pairs(members: DataFrame) -> DataFrame:
     return small.join(others, "bucket").where("node < other").select(*ordered_pairs("node", "other")).distinct()
 
 
-def large_bucket_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of members (bucket, node, root) with some of their bucket, others each turn, if they are still apart.
+def central_members(members: DataFrame, turn: int) -> DataFrame:
+    """Some members (bucket, node, root) of each bucket: one in the first turn, up to four in later ones.
 
-    In the first turn one member is enough to join most of a group; later turns take four.
+    ``members`` has bucket, node, root and score. The score is the number of texts
+    met over all bands. It is highest for the text that the others were copied
+    from, which is like many of them even where they are less like each other.
     """
-    one, orders = F.struct("node", "root"), [F.struct(F.xxhash64("node", F.lit(2 * turn + i)), "node") for i in (0, 1)]
-    chosen = [f(one, o) for o in orders for f in (F.min_by, F.max_by)][:4 if turn else 1]
-    centres = members.groupBy("bucket").agg(F.array(*chosen).alias("centres"))
-    met = members.join(centres, "bucket").select("node", "root", F.explode("centres").alias("other"))
-    return met.where(F.col("root") != F.col("other.root")).select(*ordered_pairs("node", "other.node")).distinct()
+    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4 if turn else 1))
+    return (members.groupBy("bucket", part.alias("part"))
+            .agg(F.max_by(F.struct("node", "root"), F.struct("score", "node")).alias("centre")).select("bucket", "centre.*"))
+
+
+def pairs_with(centres: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member and the centres of its bucket, if they are still apart."""
+    others = centres.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
+    return members.join(others, "bucket").where("root != other_root").select(*ordered_pairs("node", "other")).distinct()
 
 
 def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -272,20 +279,22 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     home = members.select("node", F.col("home.doc_id").alias("home_id"), F.col("home.key").alias("key")).distinct()
     candidates = checkpointed(texts.join(home, (texts.doc_id.eqNullSafe(home.home_id)) & (texts.key == home.key))
                               .select("node", "text").dropDuplicates(["node"]))
-    large = checkpointed(members.where(F.col("size") > SMALL_BUCKET).select("bucket", "node"))
-    tested = checkpointed(small_bucket_pairs(members).union(large_bucket_pairs(large.withColumn("root", F.col("node")), 0)).distinct())
-    links, roots, turn = checkpointed(similar_pairs(tested, candidates, classes, similarity)), None, 0
+    met = members.groupBy("node").agg(F.sum("size").alias("score"))
+    large = checkpointed(members.where(F.col("size") > SMALL_BUCKET).join(met, "node").select("bucket", "node", "score"))
+    placed = large.withColumn("root", F.col("node"))
+    centres = checkpointed(central_members(placed, 0))
+    tested = checkpointed(small_bucket_pairs(members).union(pairs_with(centres, placed)).distinct())
+    links, turn = checkpointed(similar_pairs(tested, candidates, classes, similarity)), 0
     found = links
     while turn == 0 or not found.isEmpty():
         roots, turn = connected(links), turn + 1
+        large = checkpointed(large.join(centres, ["bucket", "node"], "left_anti"))  # centres have met their whole bucket
         placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        pairs = checkpointed(large_bucket_pairs(placed, turn).join(tested, ["a", "b"], "left_anti"))
+        centres = checkpointed(central_members(placed, turn))
+        pairs = checkpointed(pairs_with(centres, placed).join(tested, ["a", "b"], "left_anti"))
         found = checkpointed(similar_pairs(pairs, candidates, classes, similarity))
         tested, links = checkpointed(tested.union(pairs)), checkpointed(links.union(found))
-    if roots is None:
-        grouped = signed.withColumn("root", F.col("node"))
-    else:
-        grouped = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    grouped = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = grouped.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "root", "left").select(
         "doc_id", "key", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("class_id"))
