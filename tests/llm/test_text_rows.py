@@ -42,6 +42,14 @@ def test_near_duplicates_of_odd_rows(docs, spark):
     assert near_duplicates.one_of_each(docs).columns == docs.columns
 
 
+def test_copies_meet_through_their_original(spark):
+    """Each copy has another word changed: all are like the original, but not like each other."""
+    words = [f"word{i}" for i in range(120)]
+    rows = [(i, " ".join([*words[:3 * i], "changed" + str(i), *words[3 * i + 1:]])) for i in range(40)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame([*rows, (40, " ".join(words))], "doc_id long, text string"))
+    assert {r.class_id for r in found.collect()} == {0}
+
+
 def test_packing_places_every_token_once(docs):
     path = tokenizer_file("word_bpe_49k.json")
     rows = packing.pack_documents(docs, path, capacity=256).toPandas()
