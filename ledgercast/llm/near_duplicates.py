@@ -12,9 +12,10 @@ shingles, and rounded inverse frequencies make all weights small integers. The
 draws of a shingle then come from tables made once.
 
 Equal texts are one node from the start. The members of a small bucket are
-compared with each other, those of a large one with its most central member;
-further turns compare what is still apart with the next four, until a turn
-finds nothing new.
+compared with each other, those of a large one with its most central member,
+which joins most of them. What is then still apart in a large bucket is joined
+on its rarest shingles: two texts of enough similarity share one of these, so
+no pair is lost.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ CLASS_BITS, SLICE_BITS = 20, 12
 BANDS, ROWS = 14, 4
 DRAW_BITS, TABLE_WEIGHTS = 16, 48
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-#: Buckets of up to so many members are compared in full, larger ones through some members of each.
+#: Buckets of up to so many members are compared in full, larger ones through a central member and rare shingles.
 SMALL_BUCKET = 8
 #: Bytes of words in lower-cased UTF-8: ASCII letters and digits, and all parts of other letters.
 WORD_BYTES = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
@@ -242,32 +243,65 @@ def small_bucket_pairs(members: DataFrame) -> DataFrame:
     return small.join(others, "bucket").where("node < other").select(*ordered_pairs("node", "other")).distinct()
 
 
-def central_members(members: DataFrame, turn: int) -> DataFrame:
-    """Some members (bucket, node, root) of each bucket: one in the first turn, up to four in later ones.
+def central_pairs(large: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each member (bucket, node, score) and the most central member of its bucket.
 
-    ``members`` has bucket, node, root and score. The score is the number of texts
-    met over all bands. It is highest for the text that the others were copied
-    from, which is like many of them even where they are less like each other.
+    The score is the number of texts met over all bands. It is highest for the
+    text that the others were copied from, which is like many of them even
+    where they are less like each other.
     """
-    part = F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4 if turn else 1))
-    return (members.groupBy("bucket", part.alias("part"))
-            .agg(F.max_by(F.struct("node", "root"), F.struct("score", "node")).alias("centre")).select("bucket", "centre.*"))
+    centres = large.groupBy("bucket").agg(F.max_by("node", F.struct("score", "node")).alias("centre"))
+    return large.join(centres, "bucket").where("node != centre").select(*ordered_pairs("node", "centre")).distinct()
 
 
-def pairs_with(centres: DataFrame, members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of each member and the centres of its bucket, if they are still apart."""
-    others = centres.select("bucket", F.col("node").alias("other"), F.col("root").alias("other_root"))
-    return members.join(others, "bucket").where("root != other_root").select(*ordered_pairs("node", "other")).distinct()
+def rare_shingles(texts: DataFrame, classes: np.ndarray, similarity: float) -> DataFrame:
+    """The rarest shingles of each text (node, root, text), as many as a similar text must share one of.
 
+    All texts sort their shingles in one order, rare ones first. ``size`` is the
+    weight of the whole text and ``rest`` that of the shingles from this one on.
+    Two texts share no more than the lesser ``rest`` of their first common
+    shingle. ``short`` marks the shingles that are enough for the smaller text.
+    """
+    least, least_of_smaller = similarity - 1e-9, 2 * similarity / (1 + similarity) - 1e-9
 
-def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """One row for each document: doc_id, key (hash of its text) and class_id.
-
-    ``class_id`` is the least doc_id of the group, the document's own if it is
-    like no other. Texts without words are like no other. Repeated rows have a
-    row each and share a group; null doc_ids take part, and a group of only
-    such documents has a null class_id.
+    def rarest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            parts = []
+            for node, root, text in zip(rows.node, rows.root, rows.text):
+                codes, weights = weighted_shingles(text, classes)
+                order = np.lexsort((codes, -classes[codes >> np.uint64(64 - CLASS_BITS)].astype(int)))
+                size, rest = weights.sum(), weights[order][::-1].cumsum()[::-1]
+                n = np.count_nonzero(rest >= least * size)
+                parts.append(pd.DataFrame({"node": node, "root": root, "code": codes[order[:n]].view(np.int64), "size": size,
+                                           "rest": rest[:n], "short": rest[:n] >= least_of_smaller * size}))
+            if parts:
+                yield pd.concat(parts)
+
+    return texts.select("node", "root", "text").mapInPandas(
+        rarest, "node binary, root binary, code long, size long, rest long, short boolean")
+
+
+def pairs_by_rare_shingles(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of texts with different roots that can be similar, among them all that are.
+
+    Most texts with a shingle may have one root already. They are matched with
+    the others only, not with each other.
     """
+    mains = (rare.groupBy("code", "root").agg(F.count("*").alias("n"))
+             .groupBy("code").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots"))
+             .where("roots > 1").select("code", "main"))
+    shared = checkpointed(rare.join(mains, "code").withColumn("in_main", F.col("root") == F.col("main")).drop("main"))
+    partners = F.when(F.col("in_main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    smaller = shared.where("short").select("code", "node", "root", "size", "rest", F.explode(partners).alias("in_main"))
+    larger = shared.select("code", "in_main", *(F.col(c).alias(f"other_{c}") for c in ("node", "root", "size", "rest")))
+    fits = (F.least("rest", "other_rest") * (1 + similarity) >= (F.col("size") + F.col("other_size")) * (similarity - 1e-9))
+    smaller_first = (F.col("size") < F.col("other_size")) | ((F.col("size") == F.col("other_size")) & (F.col("node") < F.col("other_node")))
+    return (smaller.join(larger, ["code", "in_main"]).where((F.col("root") != F.col("other_root")) & smaller_first & fits)
+            .select(*ordered_pairs("node", "other_node")).distinct())
+
+
+def grouped_texts(documents: DataFrame, similarity: float) -> DataFrame:
+    """One row for each document: doc_id, key (hash of its text) and root, the same for a group; null for texts without words."""
     texts = documents.select(F.col("doc_id").cast("long"), text_key("text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     classes = document_frequencies(texts)
     signed = checkpointed(signatures(texts, classes))
@@ -281,20 +315,29 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
                               .select("node", "text").dropDuplicates(["node"]))
     met = members.groupBy("node").agg(F.sum("size").alias("score"))
     large = checkpointed(members.where(F.col("size") > SMALL_BUCKET).join(met, "node").select("bucket", "node", "score"))
-    placed = large.withColumn("root", F.col("node"))
-    centres = checkpointed(central_members(placed, 0))
-    tested = checkpointed(small_bucket_pairs(members).union(pairs_with(centres, placed)).distinct())
-    links, turn = checkpointed(similar_pairs(tested, candidates, classes, similarity)), 0
-    found = links
-    while turn == 0 or not found.isEmpty():
-        roots, turn = connected(links), turn + 1
-        large = checkpointed(large.join(centres, ["bucket", "node"], "left_anti"))  # centres have met their whole bucket
-        placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        centres = checkpointed(central_members(placed, turn))
-        pairs = checkpointed(pairs_with(centres, placed).join(tested, ["a", "b"], "left_anti"))
-        found = checkpointed(similar_pairs(pairs, candidates, classes, similarity))
-        tested, links = checkpointed(tested.union(pairs)), checkpointed(links.union(found))
-    grouped = signed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    tested = checkpointed(small_bucket_pairs(members).union(central_pairs(large)).distinct())
+    links = checkpointed(similar_pairs(tested, candidates, classes, similarity))
+    roots = connected(links)
+    placed = large.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    apart = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    open_texts = placed.join(apart, "bucket", "left_semi").select("node", "root").distinct().join(candidates, "node")
+    rare = checkpointed(rare_shingles(open_texts, classes, similarity))
+    pairs = checkpointed(pairs_by_rare_shingles(rare, similarity).join(tested, ["a", "b"], "left_anti"))
+    found = checkpointed(similar_pairs(pairs, candidates, classes, similarity))
+    if not found.isEmpty():
+        roots = connected(links.union(found))
+    return signed.join(roots, "node", "left").select("doc_id", "key", F.coalesce("root", "node").alias("root"))
+
+
+def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One row for each document: doc_id, key (hash of its text) and class_id.
+
+    ``class_id`` is the least doc_id of the group, the document's own if it is
+    like no other. Texts without words are like no other. Repeated rows have a
+    row each and share a group; null doc_ids take part, and a group of only
+    such documents has a null class_id.
+    """
+    grouped = grouped_texts(documents, similarity)
     least = grouped.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "root", "left").select(
         "doc_id", "key", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("class_id"))

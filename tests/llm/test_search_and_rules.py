@@ -80,6 +80,23 @@ def test_line_runs_equal_brute_force(spark):
         assert found[doc_id] == "\n".join(x for i, x in enumerate(lines) if i not in dead)
 
 
+def test_pairs_within_a_template_join(spark):
+    """All pages are filled from one template and too little alike; each has one real near copy among them."""
+    template = [f"word{i}" for i in range(400)]
+    rows = []
+    for i in range(200):
+        words = template.copy()
+        for place, value in ((50, i // 2), (150, i // 2), (250, i // 2), (350, i)):
+            words[place] = f"value{place}x{value}"
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    classes = near_duplicates.document_frequencies(docs)
+    weighted = [near_duplicates.weighted_shingles(text, classes) for _, text in rows]
+    alike = {(i, j) for i in range(200) for j in range(i) if near_duplicates.weighted_jaccard(weighted[i], weighted[j]) >= 0.8}
+    assert alike == {(i + 1, i) for i in range(0, 200, 2)}
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()} == {i: i // 2 * 2 for i in range(200)}
+
+
 def test_chains_of_links_join(spark):
     links = [(bytes([i]), bytes([i + 1])) for i in range(20)] + [(b"y", b"z"), (b"z", b"y")]
     found = near_duplicates.connected(spark.createDataFrame(links, "a binary, b binary")).collect()
