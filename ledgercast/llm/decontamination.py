@@ -4,14 +4,14 @@ Numbers, names and units become typed placeholders; what is left of a text is a
 sequence of template words. Every window of template words of the benchmark is
 hashed, and documents are probed with their own windows. Where windows meet, the
 values behind the placeholders are compared: they may differ, but each value of
-the benchmark item must stand for the same value throughout the passage, and no
-two for one.
+the benchmark item must stand for the same value throughout the passage. Windows
+that hold another value in its place don't count; the others do.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -120,11 +120,19 @@ class BenchmarkIndex:
         covered: dict[tuple[int, int], set[int]] = defaultdict(set)
         changed: set[tuple[int, int]] = set()
         for (text, item, shift), found in lines.items():
-            pairs = {(self.words[item][i], flat[places[i + shift]].strip(EDGES).lower())
-                     for start in found for i in range(start, start + self.window)}
-            if len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs):  # one value for each, both ways
-                covered[text, item].update(found)
-                if any(a != b for a, b in pairs):
+            held = Counter(i for start in found for i in range(start, start + self.window))
+            slots = {i: (int(words[i + shift]), self.words[item][i], flat[places[i + shift]].strip(EDGES).lower())
+                     for i in held if words[i + shift] <= UNIT}
+            votes: dict[tuple[int, str], Counter] = defaultdict(Counter)
+            for i, (kind, value, other) in slots.items():
+                votes[kind, value][other] += held[i]
+            # each value stands for the one that most windows hold in its place, if in doubt for itself
+            stands = {key: max(n, key=lambda other: (n[other], other == key[1])) for key, n in votes.items()}
+            clashes = {i for i, (kind, value, other) in slots.items() if stands[kind, value] != other}
+            kept = [start for start in found if clashes.isdisjoint(range(start, start + self.window))]
+            if kept:
+                covered[text, item].update(kept)
+                if any(slots[i][1] != slots[i][2] for start in kept for i in range(start, start + self.window) if i in slots):
                     changed.add((text, item))
         out: list[list[dict]] = [[] for _ in texts]
         for (text, item), found in sorted(covered.items()):

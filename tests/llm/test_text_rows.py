@@ -82,6 +82,17 @@ def test_templates_find_questions_with_other_values(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, bench).collect()} >= {4, 5, 6}
 
 
+def test_one_clash_of_values_costs_its_windows_only(spark):
+    # the question is made up for the test
+    question = ("A farmer has 12 apples in the old red barn behind his house and puts 5 apples into a basket for the long way "
+                "to the market where he sells them to a friend who gives him 5 coins and a loaf of bread in return")
+    texts = {1: question.replace("12", "7").replace(" 5 apples", " 7 apples").replace(" 5 coins", " 7 coins"),  # two values become one
+             2: question.replace("12", "5"), 3: question.replace("5 coins", "9 coins")}
+    bench = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = {r.doc_id: r for r in decontamination.find_leaks(spark.createDataFrame([*texts.items()], "doc_id long, text string"), bench).collect()}
+    assert {i: (r.changed, r.share == 1) for i, r in found.items()} == {1: (True, True), 2: (True, True), 3: (False, False)}
+
+
 def test_licences_by_sentence_order(spark):
     mit = license_scan.SENTENCES["mit-grant"][0].replace("and associated", "and\nassociated")
     condition = license_scan.SENTENCES["mit-condition"][0]
