@@ -27,7 +27,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.llm.common import checkpointed, text_key
@@ -346,10 +346,15 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
 def one_of_each(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """The documents but for near duplicates: of each group the one with the least doc_id stays.
 
-    Texts without words all stay, and of repeated rows with that doc_id one.
+    Texts without words all stay. Of rows that share that doc_id, repeated or
+    with texts that are near duplicates, one stays.
     Columns are unchanged.
     """
-    found = near_duplicates(documents, similarity)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("_doc"), F.col("key").alias("_key"))
-    kept = kept.distinct()
-    return (documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_doc")) & (text_key("text") == F.col("_key")), "left_semi"))
+    grouped = grouped_texts(documents, similarity)
+    row = F.struct("doc_id", "key").alias("_row")
+    first = F.min_by(F.struct("doc_id", "key"), F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("_row")
+    kept = (grouped.where(F.col("root").isNotNull()).groupBy("root").agg(first).select("_row", F.lit(False).alias("_all"))
+            .union(grouped.where(F.col("root").isNull()).select(row, F.lit(True)).distinct()))
+    keyed = documents.withColumn("_row", F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key("text").alias("key")))
+    number = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
+    return keyed.join(kept, "_row").withColumn("_number", number).where("_all or _number = 1").select(documents.columns)

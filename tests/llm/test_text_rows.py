@@ -42,6 +42,13 @@ def test_near_duplicates_of_odd_rows(docs, spark):
     assert near_duplicates.one_of_each(docs).columns == docs.columns
 
 
+def test_one_row_of_each_group_stays(docs, spark):
+    rows = docs.select("doc_id", "text")
+    close = spark.createDataFrame([(5, LONG + " end"), (None, "alone without an id"), (None, "alone without an id")], rows.schema)
+    kept = near_duplicates.one_of_each(rows.union(rows).union(close)).collect()
+    assert sorted((r.doc_id for r in kept), key=str) == sorted([1, 3, 3, 4, 4, 5, 6, 6, None], key=str)
+
+
 def test_copies_meet_through_their_original(spark):
     """Each copy has another word changed: all are like the original, but not like each other."""
     words = [f"word{i}" for i in range(120)]
