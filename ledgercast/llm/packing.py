@@ -41,17 +41,18 @@ class WordTokenizer:
 
     For byte-level tokenizers that lower-case text, cut it into words by one
     pattern and encode each word on its own. The words' ids come from the
-    tokenizer's own model; texts with unusual spaces go through it whole.
+    tokenizer's own model; texts with unusual spaces or added tokens, such as an
+    end mark, go through it whole.
     """
 
     def __init__(self, path: str, end_id: int, limit: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks use the cores already
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         parts = json.loads(self.tokenizer.to_str())
         kinds = [x["type"] for x in parts["normalizer"]["normalizers"] + parts["pre_tokenizer"]["pretokenizers"]]
         if kinds != ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]:
             raise ValueError(f"{path}: not a lower-casing byte-level tokenizer with a split pattern")
+        self.added = [t["content"] for t in parts["added_tokens"]]
         self.words_of = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes that stand for themselves
         others = [b for b in range(256) if b not in plain]
@@ -86,7 +87,7 @@ class WordTokenizer:
         words: list[str] = []
         ends, unusual = [], {}
         for i, text in enumerate(texts):
-            if UNUSUAL.search(text):
+            if UNUSUAL.search(text) or any(token in text for token in self.added):
                 unusual[i] = np.array([*self.tokenizer.encode(text, add_special_tokens=False).ids, self.end_id], "<u4")
             else:  # each letter is lower-cased by itself, also a sigma at a word's end
                 words += self.words_of(unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3").lower())

@@ -6,6 +6,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ledgercast.llm import decontamination, license_scan, line_dedup, near_duplicates, packing, quality, toxicity
 from ledgercast.llm.common import tokenizer_file
@@ -72,7 +73,7 @@ def test_packing_places_every_token_once(docs):
 def test_word_by_word_ids_equal_those_of_whole_texts():
     tokens = packing.WordTokenizer(tokenizer_file("word_bpe_49k.json"), end_id=1)
     texts = ["", "It's 12 O’Brien x ΣΑΣ <|endoftext|> I'Ll", "a\x1cb\x85c é e\u0301 İ 漢字²", PASSAGE]
-    whole = tokens.tokenizer.encode_batch(texts, add_special_tokens=False)
+    whole = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json")).encode_batch(texts, add_special_tokens=False)
     assert [x.tolist() for x in tokens.encode(texts)] == [[*e.ids, 1] for e in whole]
 
 
