@@ -50,9 +50,10 @@ def split_labelled_rows(spark: SparkSession, root: str, target: str = "new_cogs"
 
 
 def build_features(spark: SparkSession, root: str, target: str = "new_cogs",
-                   country: str = "US") -> DataFrame:
-    """The full training and scoring feature table of one target for one country."""
-    panel = cut_lineage(actuals_panel(spark, root).where(F.col("country") == country))
+                   country: str | None = None) -> DataFrame:
+    """The full training and scoring feature table of one target, for every country or a given one."""
+    panel = actuals_panel(spark, root)
+    panel = cut_lineage(panel if country is None else panel.where(F.col("country") == country))
     table, _ = features.build_features(panel, Tables(spark, root).kept_levels, target)
     return table
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.operators import features
 from ledgercast.plans import feature_jobs as fe
+from ledgercast.plans import model_jobs as mj
 
 
 def test_split_shares_within_tolerance(spark, sf001):
@@ -61,3 +62,17 @@ def test_build_features_has_inputs_and_labels(spark, sf001):
     assert any(c.startswith("c_month_") for c in cols)
     assert "ratio_new_cogs" in cols
     assert table.count() == fe.actuals_panel(spark, sf001).where("country = 'US'").count()
+
+
+def test_every_country_gets_features_and_forecasts(spark, odd, monkeypatch):
+    """The stored panel has one country; a copy of its rows stands for a second."""
+    stored = fe.actuals_panel(spark, odd).localCheckpoint()
+    both = stored.union(stored.withColumn("country", F.lit("CAN")).select(stored.columns))
+    monkeypatch.setattr(fe, "actuals_panel", lambda *_: both)
+    monkeypatch.setattr(mj, "actuals_panel", lambda *_: both)
+    assert fe.build_features(spark, odd).count() == both.count()
+    assert fe.build_features(spark, odd, country="CAN").count() == stored.count()
+    found = mj.forecast_grid(spark, odd, targets=("new_cogs",), families_=("lasso",), horizons=(1,))
+    counts = {r["country"]: r["count"] for r in found.groupBy("country").count().collect()}
+    recent = stored.where("date > '2017-12-01'").count()
+    assert counts == {"US": recent, "CAN": recent}
