@@ -33,6 +33,21 @@ SENTENCES: dict[str, list[str]] = {
                       "the License, or (at your option) any later version."],
     "cc-by-nc-notice": ["Licensed under CC BY-NC 4.0.", "SPDX-License-Identifier: CC-BY-NC-4.0"],
     "cc-by-notice": ["Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"],
+    "reserved": ["All rights reserved."],
+    "gpl2-grant": ["This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                   "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                   "or (at your option) any later version."],
+    "lgpl21-grant": ["This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                     "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                     "the License, or (at your option) any later version."],
+    "lgpl3-grant": [f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                    "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+                    "License, or (at your option) any later version." for work in ("program", "library")],
+    "agpl3-grant": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                    "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                    "License, or (at your option) any later version."],
+    # the version that follows is a sentence of its own, as "v." ends one
+    "mpl-notice": ["This Source Code Form is subject to the terms of the Mozilla Public License, v."],
     "bsd-grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met:"],
     "bsd-source": ["Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -44,6 +59,33 @@ SENTENCES: dict[str, list[str]] = {
                     "or promote products derived from this software without specific prior written permission."],
 }
 
+#: Sentences of short notices, to be filled with a licence's name.
+NOTICES = ["Licensed under {}.", "Released under {}.", "This work is licensed under {}.", "This project is licensed under {}."]
+#: Licences by names, as notices give them, and by SPDX tags.
+NAMES: dict[str, tuple[list[str], list[str]]] = {
+    "GPL-2.0": (["the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GPL-2.0 license"],
+                ["GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"]),
+    "LGPL-2.1": (["the GNU Lesser General Public License, version 2.1", "the GNU Lesser General Public License v2.1",
+                  "the LGPL-2.1 license"], ["LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"]),
+    "LGPL-3.0": (["the GNU Lesser General Public License, version 3", "the GNU Lesser General Public License v3.0",
+                  "the LGPL-3.0 license"], ["LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"]),
+    "AGPL-3.0": (["the GNU Affero General Public License, version 3", "the GNU Affero General Public License v3.0",
+                  "the AGPL-3.0 license"], ["AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"]),
+    "MPL-2.0": (["the Mozilla Public License, version 2.0", "the Mozilla Public License 2.0", "the MPL-2.0 license"], ["MPL-2.0"]),
+    "BSD-2-Clause": (["the BSD 2-Clause License"], ["BSD-2-Clause"]),
+    "BSD-3-Clause": (["the BSD 3-Clause License"], ["BSD-3-Clause"]),
+    "ISC": (["the ISC License"], ["ISC"]),
+    "CC0-1.0": (["CC0 1.0"], ["CC0-1.0"]),
+    "CC-BY-SA-4.0": (["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"], ["CC-BY-SA-4.0"]),
+    "CC-BY-ND-4.0": (["CC BY-ND 4.0", "a Creative Commons Attribution-NoDerivatives 4.0 International License"], ["CC-BY-ND-4.0"]),
+    "CC-BY-NC-SA-4.0": (["CC BY-NC-SA 4.0", "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+                        ["CC-BY-NC-SA-4.0"]),
+    "CC-BY-NC-ND-4.0": (["CC BY-NC-ND 4.0", "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+                        ["CC-BY-NC-ND-4.0"]),
+}
+SENTENCES |= {licence: [notice.format(name) for notice in NOTICES for name in names] + [f"SPDX-License-Identifier: {tag}" for tag in tags]
+              for licence, (names, tags) in NAMES.items()}
+
 #: Licence and the identifiers that must follow each other. Of rules that begin at the same sentence, the longest holds.
 RULES: list[tuple[str, list[str]]] = [
     ("MIT", ["mit-notice"]), ("MIT", ["mit-grant", "mit-condition"]),
@@ -52,15 +94,19 @@ RULES: list[tuple[str, list[str]]] = [
     ("CC-BY-NC-4.0", ["cc-by-nc-notice"]), ("CC-BY-4.0", ["cc-by-notice"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
+    ("All-rights-reserved", ["reserved"]), ("GPL-2.0", ["gpl2-grant"]), ("LGPL-2.1", ["lgpl21-grant"]),
+    ("LGPL-3.0", ["lgpl3-grant"]), ("AGPL-3.0", ["agpl3-grant"]), ("MPL-2.0", ["mpl-notice"]),
+    *((licence, [licence]) for licence in NAMES),
 ]
 
 #: A sentence ends after its full stop, at a blank line, after a line that ends in ; or :, before a line that opens as a
-#: known sentence does, and after a licence tag.
+#: known sentence does, after a licence tag, and around a reservation of all rights.
 SENTENCE_BREAK = (r"(?<=[.!?])\s+|(?<=[;:])\s*\n\s*|\n\s*\n"
                   r"|\n(?=\W*(?:Licensed|Released|This|The|Permission|Redistributions?|Neither|SPDX)\b)"
-                  r"|(?<=SPDX-License-Identifier: [^\n]{1,40})\n")
+                  r"|(?<=SPDX-License-Identifier: [^\n]{1,40})\n"
+                  r"|\s+(?=\W*(?i:all rights reserved))|(?<=(?i:all rights reserved))\s*\n")
 #: Every known sentence holds one of these words; texts without any are not cut into sentences.
-MARKERS = r"(?i)licen[sc]e|copyright|permission|redistribut"
+MARKERS = r"(?i)licen[sc]e|copyright|permission|redistribut|released\s+under|rights\s+reserved"
 
 
 def normalised(sentence: Column) -> Column:
@@ -83,7 +129,8 @@ def licence_sentences(text: Column) -> Column:
 def scan_licences(documents: DataFrame, text: str = "text") -> DataFrame:
     """Add ``licences``: an array of (licence, at, sentences), in text order, for each document that has any.
 
-    ``at`` is the first sentence's place among the document's sentences.
+    ``at`` is the first sentence's place among the document's sentences. A
+    reservation of all rights counts as one, also beside another licence.
     Documents without a licence, null and empty texts are left out. Other
     columns and repeated rows stay; a column named ``licences`` is replaced.
     """

@@ -111,6 +111,17 @@ def test_licences_by_sentence_order(spark):
         (1, "MIT", 2), (5, "MIT", 1), (6, "MIT", 1)}
 
 
+def test_reserved_rights_and_other_licences(spark):
+    # the notices are made up for the test
+    texts = {"All-rights-reserved": ["prose\nAll rights reserved.\nmore", "(c) 2020 Someone, all rights reserved\nmore"],
+             "MPL-2.0": ["/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. */"],
+             "CC-BY-SA-4.0": ["prose\nReleased under CC BY-SA 4.0.\nmore"],
+             **{tag: [f"# SPDX-License-Identifier: {tag}\nimport x"] for tag in ("LGPL-3.0", "AGPL-3.0", "GPL-2.0", "BSD-3-Clause")}}
+    rows = spark.createDataFrame([(licence, text) for licence, some in texts.items() for text in some], "wanted string, text string")
+    found = license_scan.scan_licences(rows).collect()
+    assert len(found) == rows.count() and all([x.licence for x in r.licences] == [r.wanted] for r in found)
+
+
 def test_scores_of_odd_rows(docs, spark):
     # insults are made up for the test; "blorp" marks the toxic documents
     good = [(i, f"A quiet sentence about item {i}. Another calm one follows.") for i in range(40)]
