@@ -12,6 +12,7 @@ from ledgercast.llm import (
     line_dedup,
     near_duplicates,
     packing,
+    piece_codec,
     quality,
     toxicity,
     url_filter,
@@ -20,6 +21,7 @@ from ledgercast.llm.common import tokenizer_file
 from ledgercast.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 QUALITY_THRESHOLD = 0.3
 TOXIC_THRESHOLD = 0.5
 #: Verdict and rule; a rule is a host with its subdomains and the beginning of a path.
@@ -93,3 +95,12 @@ def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with a known licence, and which."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return license_scan.scan_licences(documents).select("doc_id", "licences")
+
+
+def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as SentencePiece ids and read back from them: number and digest of the ids, digest of the text."""
+    model = tokenizer_file(PIECE_MODEL)
+    encoded = read_table(spark, folder, "documents").select("doc_id", piece_codec.piece_ids("text", model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(piece_codec.piece_text("ids", model), 256).alias("decoded_sha256"))
