@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 START, SYSTEM, USER, ASSISTANT = range(4)
 OTHER = 0
 NAMES = {USER: "user", ASSISTANT: "assistant"}
-FAULTS = ["truncated", "blank", "duplicate"]
+FAULTS = ["blank", "duplicate", "truncated"]
 COSTS = {"K": 0, "R": 2, "D": 3, "I": 2}
 WHITE = r"\x20\x09-\x0D"
 RULE_LIMIT = 20_000

@@ -9,6 +9,7 @@ together from their words' ids.
 from __future__ import annotations
 
 import re
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ledgercast.llm.common import WordCache
+from ledgercast.llm.packing import chunks
 
 SPACE = "▁"  # stands for a space inside pieces
 LONG_WORD = 48
@@ -30,34 +32,51 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
     return values[np.repeat(starts - until + lengths, lengths) + np.arange(until[-1] if len(until) else 0)]
 
 
-class PieceCodec:
-    """Ids of texts and texts of ids, as the library gives them for the same model.
+class PieceDecoder:
+    """Texts of ids, as the library gives them for a BPE model with byte fallback."""
+
+    def __init__(self, path: str):
+        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.first_byte, n = model.piece_to_id("<0x00>"), model.get_piece_size()
+        if not model.is_byte(self.first_byte):
+            raise ValueError(f"{path}: not a model with byte fallback")
+        plain = [not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)) for i in range(n)]
+        texts = [model.id_to_piece(i).replace(SPACE, " ").encode() if plain[i] else b"" for i in range(n)]
+        texts[self.first_byte:self.first_byte + 256] = [bytes([b]) for b in range(256)]
+        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
+        self.byte_counts = np.array([len(t) for t in texts])
+        self.byte_starts = np.cumsum(self.byte_counts) - self.byte_counts
+
+    def decode(self, ids: list[np.ndarray]) -> list[str]:
+        """The text of each array of ids, without the space put in front. Broken byte sequences become U+FFFD."""
+        flat = np.concatenate([np.zeros(0, np.int64), *ids]).astype(np.int64)
+        data = gather(self.bytes, self.byte_starts[flat], self.byte_counts[flat]).tobytes()
+        sizes = np.append(0, np.cumsum(self.byte_counts[flat]))
+        ends = sizes[np.cumsum([len(x) for x in ids], dtype=int)].tolist()
+        return [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip([0, *ends], ends)]
+
+
+class PieceEncoder:
+    """Ids of texts, as the library gives them for the same model.
 
     For BPE models with byte fallback that leave texts as they are, but for a
     space put in front. Merging goes by score, then from left to right.
     """
 
-    def __init__(self, path: str, limit: int = 200_000):
+    def __init__(self, path: str, limit: int = 100_000):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        if model.normalize(" ﬁ  a ") != f"{SPACE}{SPACE}ﬁ{SPACE}{SPACE}a{SPACE}" or not model.is_byte(model.piece_to_id("<0x00>")):
+        self.first_byte, n, self.limit = model.piece_to_id("<0x00>"), model.get_piece_size(), limit
+        if model.normalize(" ﬁ  a ") != f"{SPACE}{SPACE}ﬁ{SPACE}{SPACE}a{SPACE}" or not model.is_byte(self.first_byte):
             raise ValueError(f"{path}: not a model with byte fallback that keeps texts as they are")
-        self.limit, n = limit, model.get_piece_size()
-        self.first_byte = model.piece_to_id("<0x00>")
-        names = [model.id_to_piece(i) for i in range(n)]
-        plain = [not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i)) for i in range(n)]
-        self.ids_of = {name: i for i, name in enumerate(names) if plain[i]}
+        self.ids_of = {model.id_to_piece(i): i for i in range(n)
+                       if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         # letters without a piece stay below zero until the end: -1 - code point
-        self.letters = -1 - np.arange(0x110000)
+        self.letters = -1 - np.arange(0x110000, dtype=np.int32)
         for name, i in self.ids_of.items():
             if len(name) == 1:
                 self.letters[ord(name)] = i
-        self.rank = np.unique([-model.get_score(i) for i in range(n)], return_inverse=True)[1].astype(np.int64)
+        self.rank = np.unique([-model.get_score(i) for i in range(n)], return_inverse=True)[1]
         self._learn_pairs()
-        texts = [names[i].replace(SPACE, " ").encode() if plain[i] else b"" for i in range(n)]
-        texts[self.first_byte:self.first_byte + 256] = [bytes([b]) for b in range(256)]
-        self.bytes = np.frombuffer(b"".join(texts), np.uint8)
-        self.byte_counts = np.array([len(t) for t in texts])
-        self.byte_starts = np.cumsum(self.byte_counts) - self.byte_counts
         self._forget()
 
     def _learn_pairs(self) -> None:
@@ -108,7 +127,7 @@ class PieceCodec:
 
     def merge_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in one array, and how many each word has."""
-        symbols = self.letters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        symbols = self.letters[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)].astype(np.int64)
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         made, rank = np.full(len(symbols), -1, np.int64), np.full(len(symbols), NEVER)
         stale, done = np.arange(len(symbols)), []
@@ -175,25 +194,16 @@ class PieceCodec:
         until = np.append(0, np.cumsum(lengths))[np.cumsum([len(words) for words in found], dtype=int)]
         return np.split(ids, until[:-1]) if texts else []
 
-    def decode(self, ids: list[np.ndarray]) -> list[str]:
-        """The text of each array of ids, without the space put in front. Broken byte sequences become U+FFFD."""
-        if not ids:
-            return []
-        flat = np.concatenate(ids).astype(np.int64)
-        data = gather(self.bytes, self.byte_starts[flat], self.byte_counts[flat]).tobytes()
-        sizes = np.append(0, np.cumsum(self.byte_counts[flat]))
-        ends = sizes[np.cumsum([len(x) for x in ids])].tolist()
-        return [data[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip([0, *ends], ends)]
-
 
-_codecs: dict[str, PieceCodec] = {}
+@cache
+def encoder(path: str) -> PieceEncoder:
+    """The encoder of a model file, built once in each worker."""
+    return PieceEncoder(path)
 
 
-def codec(path: str) -> PieceCodec:
-    """The codec of a model file, built once in each worker."""
-    if path not in _codecs:
-        _codecs[path] = PieceCodec(path)
-    return _codecs[path]
+@cache
+def decoder(path: str) -> PieceDecoder:
+    return PieceDecoder(path)
 
 
 def piece_ids(text: str | Column, path: str) -> Column:
@@ -201,7 +211,8 @@ def piece_ids(text: str | Column, path: str) -> Column:
 
     @pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        return pd.Series(codec(path).encode(texts.tolist()), dtype=object)
+        parts = [encoder(path).encode(texts[part].tolist()) for part in chunks(texts)]
+        return pd.Series([ids for part in parts for ids in part], dtype=object)
 
     return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
@@ -211,6 +222,7 @@ def piece_text(ids: str | Column, path: str) -> Column:
 
     @pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series(codec(path).decode(rows.tolist()), dtype=object)
+        parts = [decoder(path).decode(rows[part].tolist()) for part in chunks(rows)]
+        return pd.Series([text for part in parts for text in part], dtype=object)
 
     return decode(F.coalesce(F.col(ids) if isinstance(ids, str) else ids, F.array().cast("array<int>")))
