@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm import (
+    centroid_clusters,
     decontamination,
     inner_product_search,
     license_scan,
@@ -97,6 +100,19 @@ def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan_licences(documents).select("doc_id", "licences")
 
 
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector with its cluster of forty, its distance, and the clusters' inertia and centroid digests."""
+    vectors = (read_table(spark, folder, "embeddings")
+               .select("vec_id", centroid_clusters.whole_numbers("embedding", 256, 64).alias("v")).where("v IS NOT NULL"))
+    drawn = vectors.orderBy(F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")), 256), "v").limit(40)
+    found = centroid_clusters.cluster_vectors(vectors, [r["v"] for r in drawn.collect()], rounds=5)
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids.tolist()]
+    cluster = F.col("cluster") + 1  # a lookup counts from 1
+    return found.assigned.select(
+        "*", F.element_at(F.lit(found.inertia or [0]), cluster).cast("long").alias("cluster_inertia"),
+        F.lit(sum(found.inertia)).cast("long").alias("inertia"), F.element_at(F.lit(digests or [""]), cluster).alias("centroid_sha256"))
+
+
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids and read back from them: number and digest of the ids, digest of the text."""
     model = tokenizer_file(PIECE_MODEL)
