@@ -115,8 +115,7 @@ def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as SentencePiece ids and read back from them: number and digest of the ids, digest of the text."""
-    model = tokenizer_file(PIECE_MODEL)
-    encoded = read_table(spark, folder, "documents").select("doc_id", piece_codec.piece_ids("text", model).alias("ids"))
+    encoded = piece_codec.encode_documents(read_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL))
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2(piece_codec.piece_text("ids", model), 256).alias("decoded_sha256"))
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -9,12 +9,13 @@ together from their words' ids.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
@@ -68,7 +69,7 @@ class PieceEncoder:
         self.first_byte, n, self.limit = model.piece_to_id("<0x00>"), model.get_piece_size(), limit
         if model.normalize(" ﬁ  a ") != f"{SPACE}{SPACE}ﬁ{SPACE}{SPACE}a{SPACE}" or not model.is_byte(self.first_byte):
             raise ValueError(f"{path}: not a model with byte fallback that keeps texts as they are")
-        self.ids_of = {model.id_to_piece(i): i for i in range(n)
+        self.ids_of = {model.id_to_piece(i).replace(SPACE, " "): i for i in range(n)
                        if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         # letters without a piece stay below zero until the end: -1 - code point
         self.letters = -1 - np.arange(0x110000, dtype=np.int32)
@@ -93,14 +94,14 @@ class PieceEncoder:
                     self.in_turn[[part for part in (left, right) if rank[part] >= rank[whole]]] = True
         self.pair_keys = np.array(sorted(pairs), np.int64)
         self.pair_ids = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int64)
-        if any(a != SPACE and b == SPACE for a, b in self.neighbours):
+        if any(a != " " and b == " " for a, b in self.neighbours):
             raise ValueError("pieces reach over the spaces between words")
-        run = max((name for name in ids if not name.strip(SPACE)), key=len)
+        run = max((name for name in ids if not name.strip(" ")), key=len)
         # spaces rank last and fill up the longest piece from the left, so only the end of a run can touch a word
-        fills = all(rank[ids[name]] == rank.max() for name in ids if not name.strip(SPACE))
+        fills = all(rank[ids[name]] == rank.max() for name in ids if not name.strip(" "))
         if not fills or self.merge_words([run * 3])[0].tolist() != [ids[run]] * 3:
             raise ValueError("runs of spaces do not fill up from the left")
-        self.words_of = re.compile(f"{run}(?={SPACE})|{SPACE}*[^{SPACE}]+|{SPACE}+").findall
+        self.spaced_words = re.compile(f" ({run[1:]}(?= )| *[^ ]*)").findall
 
     def _forget(self) -> None:
         self.number = WordCache(self._number, 1 << 62)
@@ -110,6 +111,11 @@ class PieceEncoder:
         self.fresh.append(word)
         return len(self.number)
 
+    def _words(self, text: str) -> list[str]:
+        """The words of a text, each without the one space that it begins with, also the first."""
+        text = text.replace(SPACE, " ")
+        return self.spaced_words(" " + text) if "  " in text or text[0] == " " else text.split(" ")
+
     def _parts(self, word: str) -> list[str]:
         """A long word, cut between letters that stand side by side in no piece."""
         parts, first = [], 0
@@ -174,7 +180,7 @@ class PieceEncoder:
         return symbols.astype(np.int32), np.bincount(word, minlength=n)
 
     def _learn(self) -> None:
-        parts = [self._parts(w) if len(w) > LONG_WORD else [w] for w in self.fresh]
+        parts = [self._parts(" " + w) if len(w) > LONG_WORD else [" " + w] for w in self.fresh]
         ids, counts = self.merge_words([p for word in parts for p in word])
         ends = np.cumsum([len(p) for p in parts]) - 1
         self.starts = np.append(self.starts, self.starts[-1] + np.cumsum(counts)[ends])
@@ -185,13 +191,16 @@ class PieceEncoder:
         """The ids of each text; none for an empty one."""
         if len(self.number) > self.limit:
             self._forget()
-        found = [self.words_of(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        numbers = np.fromiter((self.number[w] for words in found for w in words), np.int64, sum(map(len, found)))
+        words, ends = [], []
+        for text in texts:
+            words += self._words(text) if text else []
+            ends.append(len(words))
+        numbers = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
         if self.fresh:
             self._learn()
         lengths = self.starts[numbers + 1] - self.starts[numbers]
         ids = gather(self.ids, self.starts[numbers], lengths)
-        until = np.append(0, np.cumsum(lengths))[np.cumsum([len(words) for words in found], dtype=int)]
+        until = np.append(0, np.cumsum(lengths))[np.array(ends, int)]
         return np.split(ids, until[:-1]) if texts else []
 
 
@@ -206,23 +215,30 @@ def decoder(path: str) -> PieceDecoder:
     return PieceDecoder(path)
 
 
-def piece_ids(text: str | Column, path: str) -> Column:
-    """The ids of a text column, without begin or end ids; a null text counts as empty."""
+def encode_documents(documents: DataFrame, path: str) -> DataFrame:
+    """The ids of every document, without begin or end ids, and the text read back from them.
+
+    Columns: doc_id, ids, decoded. A null text counts as empty, which has no ids;
+    repeated rows stay, and a null doc_id stays null.
+    """
 
-    @pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        parts = [encoder(path).encode(texts[part].tolist()) for part in chunks(texts)]
-        return pd.Series([ids for part in parts for ids in part], dtype=object)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            for part in chunks(rows.text):
+                ids = encoder(path).encode(rows.text[part].tolist())
+                yield pd.DataFrame({"doc_id": rows.doc_id[part], "ids": ids, "decoded": decoder(path).decode(ids)})
 
-    return encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+    # ids travel as text, so that null ones do not turn the others into fractions
+    texts = documents.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
+    return (texts.mapInPandas(run, "doc_id string, ids array<int>, decoded string")
+            .withColumn("doc_id", F.col("doc_id").cast(dict(documents.dtypes)["doc_id"])))
 
 
-def piece_text(ids: str | Column, path: str) -> Column:
+def decoded_text(ids: str | Column, path: str) -> Column:
     """The text of a column of ids; null ids count as none."""
 
     @pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        parts = [decoder(path).decode(rows[part].tolist()) for part in chunks(rows)]
-        return pd.Series([text for part in parts for text in part], dtype=object)
+        return pd.Series(decoder(path).decode(rows.tolist()), dtype=object)
 
     return decode(F.coalesce(F.col(ids) if isinstance(ids, str) else ids, F.array().cast("array<int>")))
