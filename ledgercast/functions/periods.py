@@ -12,10 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PERIOD_PATTERN = r"^[0-9]+\.[0-9]+\z"
+WHITE_SPACE = " \t\n\v\f\r"
 
 
 def _period_parts(period: Column) -> tuple[Column, Column, Column]:
-    text = F.regexp_replace(period, r"^\s+|\s+\z", "")
+    text = F.trim(period, F.lit(WHITE_SPACE))
     shaped = text.rlike(PERIOD_PATTERN)
     month_text = F.split_part(text, F.lit("."), F.lit(1))
     year_text = F.split_part(text, F.lit("."), F.lit(2))
@@ -43,9 +44,10 @@ def parse_fiscal_period(period: Column) -> Column:
     1..12 and the year text at most four characters, right-padded with '0'.
     A year that pads to 0 is no calendar date and counts as not parseable.
     """
-    month = period_month(period)
-    year = period_year(period)
-    return F.when(month.isNotNull() & year.isNotNull() & (year >= 1),
+    shaped, month_text, year_text = _period_parts(period)
+    month = month_text.try_cast("int")
+    year = F.rpad(year_text, 4, "0").try_cast("int")
+    return F.when(shaped & month.between(1, 12) & (F.length(year_text) <= 4) & (year >= 1),
                   F.make_date(year, month, F.lit(1)))
 
 

@@ -19,6 +19,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 
+from ledgercast.models.boosting import best_round
 from ledgercast.models.lasso import LassoModel, fit_lasso
 
 LASSO_PENALTY = 0.8
@@ -57,17 +58,6 @@ def fit_pipeline(estimator, inputs: list[str], train: DataFrame) -> PipelineMode
     return Pipeline(stages=[assembler(inputs), estimator]).fit(train)
 
 
-def best_round(curve: list[float], patience: int) -> tuple[int, bool]:
-    """The best round (from 1) up to the first ``patience`` rounds without a gain, and whether these were seen."""
-    best = 0
-    for i, error in enumerate(curve):
-        if error < curve[best]:
-            best = i
-        elif i - best >= patience:
-            return best + 1, True
-    return best + 1, False
-
-
 def fit_early_stopped(inputs: list[str], train: DataFrame, test: DataFrame,
                       max_rounds: int = MAX_ROUNDS, patience: int = PATIENCE,
                       first_rounds: int | None = None) -> FitResult:

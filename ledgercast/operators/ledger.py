@@ -13,7 +13,7 @@ exchange is needed before downstream aggregations.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -38,15 +38,18 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     kept. The window sorts only by the two integer keys and computes one
     row number, where a grouped "first of every column" would evaluate one
     aggregate per column in a sort-based aggregation; columns that later
-    steps do not use are pruned below the window. Scenario, country and date
-    are equal in all copies of a row; as part of the key they let Spark apply
-    later filters on them below the shuffle.
+    steps do not use are pruned below the window. Spark can't move later
+    filters below it, so callers filter the rows first.
     """
-    same = [c for c in ("scenario", "country", "date") if c in lines.columns]
-    w = Window.partitionBy("file_id", "row_no", *same).orderBy(F.lit(1))
+    w = Window.partitionBy("file_id", "row_no").orderBy(F.lit(1))
     return lines.withColumn("__copy", F.row_number().over(w)).where(F.col("__copy") == 1).drop("__copy")
 
 
+def of_scenario(*names: str) -> Column:
+    """Selects ledger rows of some scenarios."""
+    return F.col("scenario").isin(*names)
+
+
 def fill_blanks(df: DataFrame) -> DataFrame:
     """NULL dimensions become '0' and NULL measures 0, types unchanged."""
     return df.withColumns({
@@ -61,19 +64,23 @@ def current_detail_rows(files: DataFrame, lines: DataFrame) -> DataFrame:
     return detail_rows(lines).join(current.drop("path"), "file_id")
 
 
-def clean_lines(rows: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def clean_lines(rows: DataFrame, extra: list[str] | None = None, where: Column | None = None) -> DataFrame:
     """Parse periods, drop the unparseable ones, fill blanks and remove copies.
 
     ``extra`` names further columns of ``rows`` to carry along (such as the path).
+    ``where`` selects clean rows before copies are removed, so that only selected
+    rows are shuffled; copies are alike in every column.
     """
     dated = rows.withColumn("date", parse_fiscal_period(F.col("fiscal_year_period")))
     kept = fill_blanks(dated.where(F.col("date").isNotNull()))
+    if where is not None:
+        kept = kept.where(where)
     return distinct_lines(kept).select(*LEDGER_COLUMNS, *(extra or []))
 
 
-def clean_ledger(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """The clean ledger: one row per (file_id, row_no) of current detail rows."""
-    return clean_lines(current_detail_rows(files, lines))
+def clean_ledger(files: DataFrame, lines: DataFrame, where: Column | None = None) -> DataFrame:
+    """The clean ledger, or the rows of it that ``where`` selects: one per (file_id, row_no) of current detail rows."""
+    return clean_lines(current_detail_rows(files, lines), where=where)
 
 
 def period_quarantine(files: DataFrame, lines: DataFrame) -> DataFrame:

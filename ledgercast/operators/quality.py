@@ -235,7 +235,7 @@ def row_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
     The first six counts come from one aggregation over the distinct rows
     joined to the current uploads; the panel count is a grouped count.
     """
-    from ledgercast.operators.ledger import clean_ledger
+    from ledgercast.operators.ledger import clean_ledger, of_scenario
     from ledgercast.operators.panel import monthly_panel
 
     raw = lines.agg(F.count("*").alias("n")).select(F.lit("raw").alias("step"),
@@ -255,7 +255,7 @@ def row_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
         "stack(5, 'distinct_rows', 2, distinct_rows, 'detail', 3, detail, "
         "'current_upload', 4, current_upload, 'period_ok', 5, period_ok, "
         "'actuals', 6, actuals) as (step, step_order, n)"))
-    panel = monthly_panel(clean_ledger(files, lines), measures=["new_cogs"]).agg(
+    panel = monthly_panel(clean_ledger(files, lines, of_scenario("Actuals")), measures=["new_cogs"]).agg(
         F.count("*").alias("n")).select(F.lit("panel").alias("step"), F.lit(7).alias("step_order"), "n")
     return (raw.unionByName(middle).unionByName(panel)
             .select("step", F.col("step_order").cast("int").alias("step_order"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.operators import features
 from ledgercast.operators.panel import monthly_panel
+from ledgercast.operators.ledger import of_scenario
 from ledgercast.plans.ledger_jobs import clean_ledger
 from ledgercast.plans.ledger_sql import panel_cte, with_ledger
 from ledgercast.schema import COMPONENTS, HORIZONS, TREND_MEASURES
@@ -19,8 +20,12 @@ from ledgercast.session import cut_lineage
 from ledgercast.sources.tables import Tables
 
 
-def actuals_panel(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_panel(clean_ledger(spark, root), "Actuals")
+def actuals_panel(spark: SparkSession, root: str, country: str | None = None) -> DataFrame:
+    """The actuals panel of every country or a given one."""
+    rows = of_scenario("Actuals")
+    if country is not None:
+        rows &= F.col("country") == country
+    return monthly_panel(clean_ledger(spark, root, rows), "Actuals")
 
 
 def horizon_labels(spark: SparkSession, root: str, target: str = "new_cogs") -> DataFrame:
@@ -52,8 +57,7 @@ def split_labelled_rows(spark: SparkSession, root: str, target: str = "new_cogs"
 def build_features(spark: SparkSession, root: str, target: str = "new_cogs",
                    country: str | None = None) -> DataFrame:
     """The full training and scoring feature table of one target, for every country or a given one."""
-    panel = actuals_panel(spark, root)
-    panel = cut_lineage(panel if country is None else panel.where(F.col("country") == country))
+    panel = cut_lineage(actuals_panel(spark, root, country))
     table, _ = features.build_features(panel, Tables(spark, root).kept_levels, target)
     return table
 

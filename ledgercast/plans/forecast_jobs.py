@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgercast.operators import forecasts as fc
 from ledgercast.operators import registry
 from ledgercast.operators.panel import monthly_panel
+from ledgercast.operators.ledger import of_scenario
 from ledgercast.plans.ledger_jobs import clean_ledger
 from ledgercast.plans.ledger_sql import panel_cte, with_ledger
 from ledgercast.schema import COMPONENTS, HORIZONS
@@ -39,7 +40,7 @@ def forecast_scenario(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_errors(spark: SparkSession, root: str) -> DataFrame:
     """Each forecast against the realised actual of the month it targets."""
-    panel = monthly_panel(clean_ledger(spark, root), "Actuals", measures=COMPONENTS)
+    panel = monthly_panel(clean_ledger(spark, root, of_scenario("Actuals")), "Actuals", measures=COMPONENTS)
     return fc.forecast_errors(clean_forecasts(spark, root), panel)
 
 

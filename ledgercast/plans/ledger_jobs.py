@@ -6,20 +6,21 @@ DataFrame; the ``*_SQL`` constants state the same result in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ledgercast.operators import panel, uploads
 from ledgercast.operators.ledger import clean_ledger as build_clean_ledger
+from ledgercast.operators.ledger import of_scenario
 from ledgercast.plans.ledger_sql import CLEAN_LEDGER_SQL as _CLEAN_LEDGER_SQL
 from ledgercast.plans.ledger_sql import panel_cte, with_ledger
 from ledgercast.schema import COMPONENTS
 from ledgercast.sources.tables import Tables
 
 
-def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Detail rows of current uploads, dated, with provenance and blanks filled."""
+def clean_ledger(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Detail rows of current uploads, dated, with provenance and blanks filled; all, or those that ``where`` selects."""
     t = Tables(spark, root)
-    return build_clean_ledger(t.report_files, t.report_lines)
+    return build_clean_ledger(t.report_files, t.report_lines, where)
 
 
 def list_report_files(spark: SparkSession, root: str) -> DataFrame:
@@ -37,7 +38,7 @@ def select_report_files(spark: SparkSession, root: str, country: str = "US",
 
 def prepare_panel(spark: SparkSession, root: str, scenario: str = "Actuals") -> DataFrame:
     """Every measure summed per country, month, customer and material of one scenario."""
-    return panel.monthly_panel(clean_ledger(spark, root), scenario)
+    return panel.monthly_panel(clean_ledger(spark, root, of_scenario(scenario)), scenario)
 
 
 def scenario_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.operators import quality
-from ledgercast.operators.ledger import clean_ledger
+from ledgercast.operators.ledger import clean_ledger, of_scenario
 from ledgercast.plans.ledger_sql import with_ledger
 from ledgercast.schema import COMPONENTS, COST_LINES, MEASURES
 from ledgercast.sources.tables import Tables
@@ -66,7 +66,7 @@ def upload_latency(spark: SparkSession, root: str) -> DataFrame:
 def late_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Actuals lines restating months before their workbook's report month."""
     t = Tables(spark, root)
-    return quality.late_restatements(clean_ledger(t.report_files, t.report_lines))
+    return quality.late_restatements(clean_ledger(t.report_files, t.report_lines, of_scenario("Actuals")))
 
 
 def reupload_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -8,23 +8,20 @@ over the stored tables; the test suite compares the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgercast.operators import reconcile
-from ledgercast.operators.ledger import clean_ledger
+from ledgercast.operators.ledger import of_scenario
+from ledgercast.plans.ledger_jobs import clean_ledger
 from ledgercast.plans.ledger_sql import with_ledger
 from ledgercast.schema import COMPONENT_LABELS, COMPONENTS
-from ledgercast.sources.tables import Tables
-
-
-def load_clean_ledger(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return clean_ledger(t.report_files, t.report_lines)
 
 
 def actuals_vs_estimate(spark: SparkSession, root: str, estimate: str = "LE0",
                         since: str = "2018-01-01") -> DataFrame:
     """Actuals against the LE0 estimate per country, month, customer, material and component."""
-    return reconcile.actuals_vs_estimate(load_clean_ledger(spark, root), estimate, since)
+    rows = of_scenario("Actuals", estimate) & (F.col("date") >= F.lit(since).cast("date"))
+    return reconcile.actuals_vs_estimate(clean_ledger(spark, root, rows), estimate, since)
 
 
 def estimate_only_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -40,7 +37,7 @@ def largest_estimate_misses(spark: SparkSession, root: str, year: int = 2021,
 
 def estimate_bias(spark: SparkSession, root: str) -> DataFrame:
     """Bias and percentage error of each estimate against actuals per country and month."""
-    return reconcile.estimate_bias(load_clean_ledger(spark, root))
+    return reconcile.estimate_bias(clean_ledger(spark, root))
 
 
 def _component_union(prefix_side: str, scenario: str) -> str:

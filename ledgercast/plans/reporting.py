@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgercast.operators import analytics
 from ledgercast.operators.panel import monthly_panel
+from ledgercast.operators.ledger import of_scenario
 from ledgercast.plans.ledger_jobs import clean_ledger
 from ledgercast.plans.ledger_sql import panel_cte, with_ledger
 from ledgercast.schema import COMPONENTS, COST_LINES, MEASURES
@@ -18,32 +19,32 @@ from ledgercast.sources.tables import Tables
 
 
 def _panel(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_panel(clean_ledger(spark, root), "Actuals")
+    return monthly_panel(clean_ledger(spark, root, of_scenario("Actuals")), "Actuals")
 
 
 def top_materials(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten materials with the highest 3P net revenue per country and year."""
-    return analytics.top_materials(clean_ledger(spark, root), k)
+    return analytics.top_materials(clean_ledger(spark, root, of_scenario("Actuals")), k)
 
 
 def country_monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Monthly P&L statement per country and company from current actuals."""
-    return analytics.country_monthly_pnl(clean_ledger(spark, root))
+    return analytics.country_monthly_pnl(clean_ledger(spark, root, of_scenario("Actuals")))
 
 
 def margin_by_material(spark: SparkSession, root: str) -> DataFrame:
     """Yearly revenue, cost and gross margin per country and material."""
-    return analytics.margin_by_material(clean_ledger(spark, root))
+    return analytics.margin_by_material(clean_ledger(spark, root, of_scenario("Actuals")))
 
 
 def cost_structure(spark: SparkSession, root: str) -> DataFrame:
     """Cost of goods sold by cost line per country and year with shares."""
-    return analytics.cost_structure(clean_ledger(spark, root))
+    return analytics.cost_structure(clean_ledger(spark, root, of_scenario("Actuals")))
 
 
 def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
     """Customer concentration of 3P net revenue per country and month."""
-    return analytics.revenue_concentration(clean_ledger(spark, root))
+    return analytics.revenue_concentration(clean_ledger(spark, root, of_scenario("Actuals")))
 
 
 def approx_series_per_month(spark: SparkSession, root: str) -> DataFrame:
@@ -53,12 +54,12 @@ def approx_series_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile price per ton per country and material."""
-    return analytics.approx_price_quantiles(clean_ledger(spark, root))
+    return analytics.approx_price_quantiles(clean_ledger(spark, root, of_scenario("Actuals")))
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Lines priced more than five times away from their material's median that year."""
-    return analytics.price_outliers(clean_ledger(spark, root))
+    return analytics.price_outliers(clean_ledger(spark, root, of_scenario("Actuals")))
 
 
 def series_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +74,7 @@ def rolling_12m_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def year_over_year_growth(spark: SparkSession, root: str) -> DataFrame:
     """Growth of each component against the same month a year before."""
-    return analytics.year_over_year_growth(clean_ledger(spark, root))
+    return analytics.year_over_year_growth(clean_ledger(spark, root, of_scenario("Actuals")))
 
 
 def kept_level_coverage(spark: SparkSession, root: str) -> DataFrame:

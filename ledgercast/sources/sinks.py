@@ -15,8 +15,12 @@ PUBLISH_BATCH_ROWS = 10_000
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str],
                        fmt: str = "parquet") -> None:
-    """Write ``df`` so that each partition it holds is replaced, others kept."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` so that each partition it holds is replaced, others kept.
+
+    Rows are dealt to tasks by partition and size: a small partition is one file,
+    a large one is split, whatever number of tasks the rows come from.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).format(fmt).save(path))
 
 

@@ -125,15 +125,27 @@ def test_indicator_levels_saved_and_unseen_values(spark):
                                  "country string, level_kind string, level_value string, position int")
     train = _panel(spark, [("US", D(2020, 1, 1), "c", "A", 1), ("US", D(2020, 2, 1), "c", "B", 1),
                            ("US", D(2020, 3, 1), "c", "Q", 1)])
-    levels = features.fitted_levels(fit_indicator_levels(train, kept))
-    assert [lv for v, lv in levels if v == "material"] == ["B", "other"]
+    encoder = features.fit_level_encoder(train, kept)
+    assert [lv for v, lv in encoder.indicators if v == "material"] == ["B", "other"]
+    fitted = fit_indicator_levels(train, kept).select("variable", "level").collect()
+    assert sorted(map(tuple, fitted)) == sorted(encoder.indicators)
     score = _panel(spark, [("US", D(2021, 1, 1), "c", "B", 1), ("US", D(2021, 2, 1), "c", "Z", 1)])
-    table, inputs = features.build_features(score, kept, levels=levels)
+    table, inputs = features.build_features(score, kept, encoder=encoder)
     got = {r["material"]: r for r in table.collect()}
     assert "c_commercial_name_B" in inputs and "c_commercial_name_other" in inputs
     assert got["B"]["c_commercial_name_B"] == 1 and got["Z"]["c_commercial_name_other"] == 1
 
 
+def test_kept_level_without_training_rows_scores_as_other(spark):
+    kept = spark.createDataFrame([("US", "material", x, i) for i, x in enumerate("ABN")],
+                                 "country string, level_kind string, level_value string, position int")
+    train = _panel(spark, [("US", D(2020, 1, 1), "c", "A", 1), ("US", D(2020, 2, 1), "c", "B", 1), ("US", D(2020, 3, 1), "c", "Q", 1)])
+    encoder = features.fit_level_encoder(train, kept)
+    score = _panel(spark, [("US", D(2021, 1, 1), "c", x, 1) for x in "AN"])
+    got = {r["material"]: r for r in features.build_features(score, kept, encoder=encoder)[0].collect()}
+    assert (got["A"]["c_commercial_name_other"], got["N"]["c_commercial_name_other"]) == (0, 1)
+
+
 def test_null_forecast_keys_group_and_keep_null_values(spark):
     schema = ("run_file string, scored_at timestamp, date bigint, ship_to_party string, "
               "material string, model_type string, feature_forecasted string, "

@@ -66,10 +66,10 @@ def test_build_features_has_inputs_and_labels(spark, sf001):
 
 def test_every_country_gets_features_and_forecasts(spark, odd, monkeypatch):
     """The stored panel has one country; a copy of its rows stands for a second."""
-    stored = fe.actuals_panel(spark, odd).localCheckpoint()
+    stored = fe.actuals_panel(spark, odd).checkpoint()
     both = stored.union(stored.withColumn("country", F.lit("CAN")).select(stored.columns))
-    monkeypatch.setattr(fe, "actuals_panel", lambda *_: both)
-    monkeypatch.setattr(mj, "actuals_panel", lambda *_: both)
+    for jobs in (fe, mj):
+        monkeypatch.setattr(jobs, "actuals_panel", lambda _, __, country=None: both if country is None else both.where(F.col("country") == country))
     assert fe.build_features(spark, odd).count() == both.count()
     assert fe.build_features(spark, odd, country="CAN").count() == stored.count()
     found = mj.forecast_grid(spark, odd, targets=("new_cogs",), families_=("lasso",), horizons=(1,))

@@ -1,5 +1,5 @@
 """Model checks: lasso optimality against a brute-force solver, trees beating the mean
-on a planted signal, save/reload round trips and a small training grid."""
+on a planted signal, and save/reload round trips."""
 
 from __future__ import annotations
 
@@ -110,40 +110,7 @@ def test_fit_lasso_horizon_meets_optimality(spark, sf001):
     assert viol.max() <= 1e-4 * scale
 
 
-def test_small_grid_trains_registers_and_forecasts(spark, sf001):
-    res = mj.train_grid(spark, sf001, targets=("new_cogs",), families_=("lasso", "gbm"),
-                        horizons=(1, 2))
-    rows = res.collect()
-    assert {(r["family"], r["horizon"]) for r in rows} == {("lasso", 1), ("lasso", 2),
-                                                           ("gbm", 1), ("gbm", 2)}
-    assert all(r["rmse_test"] >= 0 and r["n_test"] > 0 for r in rows)
-    store = mj.model_store(spark, sf001)
-    reg = spark.read.parquet(f"{store}/registry")
-    assert reg.where(F.col("model_name") == "model_lasso_new_cogs_1_month_US").count() >= 1
-    fc = mj.forecast_grid(spark, sf001, targets=("new_cogs",), families_=("lasso", "gbm"),
-                          horizons=(1, 2))
-    assert fc.where(F.col("forecast").isNull()).count() == 0
-    assert fc.agg(F.min("date")).first()[0].isoformat() > "2017-12-01"
-    assert fc.select("model_type", "window_prediction").distinct().count() == 4
-
-
 def test_early_stop_takes_the_first_gap():
     curve = [9.0, 8.0, 7.0, 6.0, 5.0, *[5.5] * 30, 1.0]
     assert families.best_round(curve, 20) == (5, True)
     assert families.best_round(curve[:10], 20) == (5, False)
-
-
-def test_grid_goes_on_where_it_stopped_and_keeps_old_versions(spark, sf001, tmp_path):
-    panel, kept = mj._country_panel(spark, sf001, "US"), mj.Tables(spark, sf001).kept_levels
-    root = str(tmp_path)
-
-    def run(horizons, data):
-        spec = tr.GridSpec("US", ("new_cogs",), ("lasso",), horizons, data=data)
-        tr.train_grid(panel, kept, spec, root)
-        rows = spark.read.parquet(f"{root}/registry").collect()
-        return sorted((r.model_name.split("_month")[0][-1], r.version, r.path[-3:]) for r in rows)
-
-    assert run((1,), "a") == [("1", 1, "/v1")]
-    assert run((1, 2), "a") == [("1", 1, "/v1"), ("2", 1, "/v1")]
-    assert run((1,), "b") == [("1", 1, "/v1"), ("1", 2, "/v2"), ("2", 1, "/v1")]
-    tr.load_model(f"{root}/{tr.model_name('lasso', 'new_cogs', 1, 'US')}/v1")

@@ -15,7 +15,7 @@ from tests.conftest import assert_same_rows, duck
 
 
 def test_filters_apply_before_copies_are_removed(spark, sf001):
-    df = ledger_jobs.clean_ledger(spark, sf001).where((F.col("scenario") == "Actuals") & (F.col("date") >= dt.date(2018, 1, 1)))
+    df = ledger_jobs.clean_ledger(spark, sf001, (F.col("scenario") == "Actuals") & (F.col("date") >= dt.date(2018, 1, 1)))
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     window = plan.index("Window [row_number()")
     assert "Filter" in plan[window:] and re.search(r"= Actuals", plan[window:]) and not re.search(r"= Actuals", plan[:window])
