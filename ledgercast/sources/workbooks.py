@@ -18,14 +18,18 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zipfile
-from xml.etree.ElementTree import iterparse
+import zlib
+from decimal import Decimal
+from functools import cache
+from xml.etree.ElementTree import ParseError, iterparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgercast.schema import DIMENSIONS, MEASURES, SHEET_COLUMNS
+from ledgercast.schema import MEASURES, SHEET_COLUMNS
 
 # Sheet layout: 15 banner rows, the header on row 16, data from row 17, columns G to BC.
 HEADER_ROW = 16
@@ -66,7 +70,14 @@ def list_files(spark: SparkSession, root: str, glob: str = WORKBOOK_GLOB) -> Dat
 
 
 def _text(el) -> str:
-    return "".join(t.text or "" for t in el.iter(f"{_NS}t"))
+    """The text of a string item, its formatted runs joined; phonetic hints are left out."""
+    runs = [el, *el.findall(f"{_NS}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{_NS}t"))
+
+
+def plain_number(text: str) -> str:
+    """The shortest decimal text, without exponent, that reads back as the same 64-bit number."""
+    return format(Decimal(repr(float(text))).normalize(), "f")
 
 
 def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
@@ -87,8 +98,6 @@ def _sheet_targets(zf: zipfile.ZipFile) -> list[tuple[str, str]]:
 
 
 def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in zf.namelist():
-        return []
     out = []
     with zf.open("xl/sharedStrings.xml") as fh:
         for _, el in iterparse(fh):
@@ -98,44 +107,48 @@ def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
     return out
 
 
+def _cell_text(cell, strings) -> str | None:
+    """A cell as text by its type; None for blank cells, empty texts and error values."""
+    kind, value = cell.get("t", "n"), cell.findtext(f"{_NS}v")
+    if kind == "inlineStr":
+        item = cell.find(f"{_NS}is")
+        return _text(item) or None if item is not None else None
+    if not value or kind == "e":
+        return None
+    if kind == "s":
+        return strings()[int(value)] or None
+    return plain_number(value) if kind == "n" else value
+
+
 def decode_workbook(data: bytes, sheet: str = DATA_SHEET, header_row: int = HEADER_ROW,
                     first: str = FIRST_COLUMN, last: str = LAST_COLUMN):
     """Yield ('sheets', names), then ('header' | 'row', sheet_row, cells) of one workbook.
 
-    Cells are the text of columns ``first``..``last``; blank cells are None.
+    Cells are the text of columns ``first``..``last``; blank cells are None, and
+    rows without any other are left out. Shared strings are read once a cell needs them.
     """
     lo, hi = column_index(first), column_index(last)
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         targets = _sheet_targets(zf)
         yield "sheets", 0, [name for name, _ in targets]
         part = next((p for name, p in targets if name == sheet), None)
-        if part is None or part not in zf.namelist():
+        if part is None:
             return
-        strings = _shared_strings(zf)
+        strings = cache(lambda: _shared_strings(zf))
+        row_no = 0
         with zf.open(part) as fh:
             for _, el in iterparse(fh):
                 if el.tag != f"{_NS}row":
                     continue
-                row_no = int(el.get("r", "0"))
+                row_no = int(el.get("r", row_no + 1))
                 if row_no >= header_row:
                     cells: list[str | None] = [None] * (hi - lo + 1)
+                    at = 0
                     for c in el.iter(f"{_NS}c"):
-                        m = _CELL_REF.match(c.get("r", ""))
-                        if not m:
-                            continue
-                        idx = column_index(m.group(1))
-                        if idx < lo or idx > hi:
-                            continue
-                        kind = c.get("t", "n")
-                        if kind == "inlineStr":
-                            is_el = c.find(f"{_NS}is")
-                            value = _text(is_el) if is_el is not None else None
-                        else:
-                            v = c.find(f"{_NS}v")
-                            value = v.text if v is not None else None
-                            if kind == "s" and value is not None:
-                                value = strings[int(value)]
-                        cells[idx - lo] = value
+                        named = _CELL_REF.match(c.get("r", ""))
+                        at = column_index(named.group(1)) if named else at + 1
+                        if lo <= at <= hi:
+                            cells[at - lo] = _cell_text(c, strings)
                     if any(v is not None for v in cells):
                         yield ("header" if row_no == header_row else "row"), row_no, cells
                 el.clear()
@@ -153,43 +166,55 @@ def _empty() -> dict:
     return {"path": [], "kind": [], "sheet_row": [], "sheet_names": [], "cells": []}
 
 
+# What a file that is cut off, damaged or no workbook at all can raise.
+DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, OSError, LookupError, ValueError, ArithmeticError,
+          NotImplementedError, RuntimeError, struct.error)
+
+
 def _decode_batches(batches, sheet: str, header_row: int, first: str, last: str):
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content").to_pylist()
-        for path, content in zip(paths, contents):
-            out = _empty()
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+            parts, out = [], _empty()
             try:
-                for kind, row_no, payload in decode_workbook(content, sheet, header_row, first, last):
+                for kind, row_no, payload in decode_workbook(content.as_py(), sheet, header_row, first, last):
                     out["path"].append(path)
                     out["kind"].append(kind)
                     out["sheet_row"].append(row_no)
                     out["sheet_names"].append(payload if kind == "sheets" else None)
                     out["cells"].append(None if kind == "sheets" else payload)
                     if len(out["path"]) >= ROWS_PER_BATCH:
-                        yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
+                        parts.append(pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA))
                         out = _empty()
-            except (zipfile.BadZipFile, KeyError, ValueError) as exc:
-                out = {"path": [path], "kind": ["error"], "sheet_row": [0],
-                       "sheet_names": [None], "cells": [[type(exc).__name__]]}
+            except DAMAGE as problem:  # nothing of a damaged workbook counts
+                parts, out = [], {"path": [path], "kind": ["error"], "sheet_row": [0], "sheet_names": [None],
+                                  "cells": [[type(problem).__name__]]}
+            yield from parts
             if out["path"]:
                 yield pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
 
 
+def decode_files(files: DataFrame, sheet: str = DATA_SHEET, header_row: int = HEADER_ROW,
+                 first: str = FIRST_COLUMN, last: str = LAST_COLUMN) -> DataFrame:
+    """Decoded cells of workbooks given as (path, content), one output row per sheet row.
+
+    ``kind`` is 'sheets' (one per workbook, with ``sheet_names``), 'header', 'row'
+    or 'error' (a damaged file, with the error's name as its only cell and no rows).
+    """
+    return files.select("path", "content").mapInArrow(
+        lambda batches: _decode_batches(batches, sheet, header_row, first, last), DECODED_SCHEMA)
+
+
 def read_workbooks(spark: SparkSession, root: str, glob: str = WORKBOOK_GLOB,
                    sheet: str = DATA_SHEET, header_row: int = HEADER_ROW,
                    first: str = FIRST_COLUMN, last: str = LAST_COLUMN) -> DataFrame:
     """Decoded cells of every workbook below ``root``, one output row per sheet row.
 
-    ``kind`` is 'sheets' (one per workbook, with ``sheet_names``), 'header',
-    'row' or 'error' (an unreadable file, with the error name as its cell).
     Workbooks are decoded in the tasks that read them (file splits spread
-    them over tasks), so their bytes are never shuffled.
+    them over tasks), so their bytes are never shuffled. See :func:`decode_files`.
     """
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
-             .option("pathGlobFilter", glob).load(root).select("path", "content"))
-    return files.mapInArrow(
-        lambda it: _decode_batches(it, sheet, header_row, first, last), DECODED_SCHEMA)
+             .option("pathGlobFilter", glob).load(root))
+    return decode_files(files, sheet, header_row, first, last)
 
 
 def normalize_header(name: str | None) -> str | None:
@@ -219,43 +244,30 @@ def uploads_from_workbooks(decoded: DataFrame, listing: DataFrame, root: str) ->
                     F.coalesce("sheet_names", F.array().cast("array<string>")).alias("sheet_names")))
 
 
-def _number_text(c):
-    """Text of a numeric cell as written: integers without '.0', at most 4 decimals."""
-    d = c.try_cast("double")
-    rounded = F.regexp_replace(F.regexp_replace(F.format_string("%.4f", d), "0+$", ""), r"\.$", "")
-    return F.when(d.isNotNull() & c.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$"), rounded)\
-        .otherwise(c)
-
+def sheet_lines(decoded: DataFrame) -> DataFrame:
+    """The `Data` rows by path and sheet row, with the stored tables' columns by position.
 
-def lines_from_workbooks(decoded: DataFrame, uploads: DataFrame, root: str) -> DataFrame:
-    """``report_lines`` rows of the decoded `Data` sheets, in sheet column order.
-
-    A workbook whose header row does not have the expected 49 columns yields
-    no rows. Periods stored as numbers are rounded to four decimals before
-    parsing; measures are cast to decimal(24,4), blanks staying NULL.
+    Measures are rounded half up to four decimals; text that is no number is NULL.
     """
-    ids = uploads.select("file_id", F.col("path").alias("__rel"))
-    rows = (decoded.where(F.col("kind") == "row")
-            .withColumn("__rel", _relative(F.col("path"), root)).join(ids, "__rel"))
-    width = len(SHEET_COLUMNS)
     cells = F.col("cells")
-    cols = [F.col("file_id"), F.col("sheet_row").alias("row_no"),
-            _number_text(cells[0]).alias("fiscal_year_period")]
-    for i, d in enumerate(DIMENSIONS, start=1):
-        value = cells[i]
-        if d in ("ship_to_party", "company_code_id"):
-            value = _number_text(value)
-        cols.append(value.alias(d))
-    for i, m in enumerate(MEASURES, start=1 + len(DIMENSIONS)):
-        cols.append(F.trim(cells[i]).try_cast("decimal(24,4)").alias(m))
-    return rows.join(header_widths(decoded).where(F.col("width") == width), "path") \
-        .select(*cols)
-
-
-def header_widths(decoded: DataFrame) -> DataFrame:
-    """Number of filled header cells per workbook; positional renaming needs all 49."""
-    return (decoded.where(F.col("kind") == "header")
-            .select("path", F.size(F.filter("cells", lambda h: h.isNotNull())).alias("width")))
+    texts = len(SHEET_COLUMNS) - len(MEASURES)
+    columns = [cells[i] if i < texts else F.trim(cells[i]).try_cast("decimal(24,4)") for i in range(len(SHEET_COLUMNS))]
+    return decoded.where(F.col("kind") == "row").select(
+        "path", F.col("sheet_row").alias("row_no"), *[c.alias(name) for c, name in zip(columns, SHEET_COLUMNS)])
+
+
+def workbook_problems(decoded: DataFrame, sheet: str = DATA_SHEET) -> DataFrame:
+    """Workbooks that can't give rows: 'unreadable' with the error's name, or 'no_data_sheet'."""
+    broken = F.col("kind") == "error"
+    return decoded.where(broken | ((F.col("kind") == "sheets") & ~F.array_contains("sheet_names", sheet))).select(
+        "path", F.when(broken, "unreadable").otherwise("no_data_sheet").alias("status"), F.when(broken, F.col("cells")[0]).alias("error"))
+
+
+def lines_from_workbooks(decoded: DataFrame, uploads: DataFrame, root: str) -> DataFrame:
+    """``report_lines`` rows of the decoded `Data` sheets, in sheet column order."""
+    ids = uploads.select("file_id", "path")
+    lines = sheet_lines(decoded).withColumn("path", _relative(F.col("path"), root))
+    return lines.join(ids, "path").select("file_id", "row_no", *SHEET_COLUMNS)
 
 
 def _override(h):

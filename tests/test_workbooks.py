@@ -5,6 +5,7 @@ a period stored as a float, a customer stored as a number, and an unreadable fil
 from __future__ import annotations
 
 import datetime as dt
+import io
 import os
 import tempfile
 import zipfile
@@ -88,7 +89,7 @@ def _folder():
     root = tempfile.mkdtemp(prefix="workbooks-")
     first = os.path.join(root, "US/Actuals/01-2020 US Actuals Profit & Loss detail (U0000).xlsm")
     _write_workbook(first, {16: _header(),
-                            17: _line("1.2020000000000002", "Ingredientes S.A.", "3000013", "07252233CO", "4.391"),
+                            17: _line("1.2019999999999999574", "Ingredientes S.A.", "3000013", "07252233CO", "4.391"),
                             18: _line(None, "Result", None, None, "9.0"),
                             19: _line("12.2019", "Ingredientes S.A.", "0000116957", "075077-200", "2.5",
                                       blank_3p=True)})
@@ -150,3 +151,64 @@ def test_workbook_folder_loads_into_ledger_tables(spark):
     assert workbook_jobs.stage_workbook_folder(spark, root, f"{out}/staged") == 3
     _, _, errors = workbook_jobs.workbook_tables(spark, root)
     assert [r["path"].rsplit("/", 1)[1] for r in errors.collect()] == ["broken.xlsx"]
+
+
+def test_cells_by_type(spark):
+    # Values are made up to show each type of cell.
+    root = tempfile.mkdtemp(prefix="cells-")
+    path = os.path.join(root, "US/Actuals/x.xlsx")
+    row = [("1.2019999999999999574", "n"), ("  Firm ", "s"), ("0012", "s"), ("", "inline"), ("#REF!", "e"), ("1e3", "n"),
+           ("0003000013", "inline"), ("-0.5", "n"), ("12.34565", "n"), ("2.5E-1", "n"), ("7", "inline"), ("seven", "inline"),
+           ("-1.00005", "n")]
+    _write_workbook(path, {17: row, 18: [(None, "n")], 19: [("#N/A", "e")], 20: [(None, "n")] * 48 + [("3", "n")]})
+    with zipfile.ZipFile(path) as old:
+        parts = {name: old.read(name) for name in old.namelist()}
+    sheet = parts["xl/worksheets/sheet2.xml"].replace(b"<v>#REF!</v>", b"<v>#REF!</v>")
+    sheet = sheet.replace(b'<c r="K17">', b'<c r="K17" t="e">').replace(b'<c r="G19">', b'<c r="G19" t="e">')
+    rows = spark.createDataFrame([(p, _zipped({**parts, **changed})) for p, changed in {
+        "good": {"xl/worksheets/sheet2.xml": sheet},
+        "cut": {"xl/worksheets/sheet2.xml": sheet[:-60]},
+        "no strings": {"xl/worksheets/sheet2.xml": sheet, "xl/sharedStrings.xml": b"<sst>"},
+    }.items()] + [("null", None)], "path string, content binary")
+    decoded = wb.decode_files(rows).persist()
+    got = {r.row_no: r for r in wb.sheet_lines(decoded).collect()}
+    assert got.keys() == {17, 20} and {r.path for r in got.values()} == {"good"}
+    assert got[17][2:10] == ("1.202", "  Firm ", "0012", None, None, "1000", "0003000013", "-0.5")
+    assert got[17][10:15] == (Decimal("12.3457"), Decimal("0.2500"), Decimal("7.0000"), None, Decimal("-1.0001"))
+    assert got[20]["group_net_income"] == 3
+    assert {r.path: r.status for r in wb.workbook_problems(decoded).collect()} == dict.fromkeys(["cut", "no strings", "null"], "unreadable")
+
+
+def _zipped(parts: dict[str, bytes]) -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as zf:
+        for name, data in parts.items():
+            zf.writestr(name, data)
+    return out.getvalue()
+
+
+def test_imports_replace_whole_workbooks(spark):
+    from ledgercast.plans import workbook_jobs
+
+    def files(quantity: str, broken: bool = False):
+        root = tempfile.mkdtemp(prefix="arrived-")
+        lines = {17: _line("1.202", "Firm", "1", "a", quantity), 18: _line("13.2020", "Firm", "1", "a", "9"), 19: _line(None, "Result", None, None, "9")}
+        _write_workbook(f"{root}/w.xlsx", {**lines, 20: _line("2.202", "Firm", "1", "b", "5")} if quantity == "3" else lines)
+        with open(f"{root}/w.xlsx", "rb") as fh:
+            data = fh.read()
+        return spark.createDataFrame([("US/LE2/w.xlsx", data[:900] if broken else data), ("US/LE2/other.xlsx", b"no workbook")],
+                                     "path string, content binary")
+
+    out = tempfile.mkdtemp(prefix="imported-")
+
+    def run(*args) -> tuple:
+        result = {r.path: r for r in workbook_jobs.import_files(files(*args), out).collect()}
+        assert result["US/LE2/other.xlsx"].status == "unreadable"
+        r = result["US/LE2/w.xlsx"]
+        spark.catalog.refreshByPath(out)
+        stored = workbook_jobs.read_imported(spark, out).collect()
+        return r.status, r.n_rows, r.n_rejected, sorted(int(s.sales_qty_total_mt) for s in stored)
+
+    assert run("3") == run("3") == ("loaded", 2, 1, [3, 5])
+    assert run("4") == ("loaded", 1, 1, [4])
+    assert run("3", True) == ("unreadable", 0, 0, [4])
