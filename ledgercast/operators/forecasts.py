@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.functions import paths
-from ledgercast.schema import COMPONENTS, HORIZONS
+from ledgercast.schema import COMPONENTS, HORIZONS, PANEL_KEYS, SERIES_KEYS
 
 FORECAST_KEYS = ["source", "origin_date", "ship_to_party", "material", "model_type",
                  "feature_forecasted", "window_prediction"]
@@ -180,3 +180,62 @@ def forecast_completeness(clean: DataFrame) -> DataFrame:
         F.count_if(F.col("__filled") == len(HORIZONS)).alias("n_complete"),
         F.sum("__nulls").alias("n_null_forecasts"),
         F.max("__maxw").cast("int").alias("max_window"))
+
+
+def component_rows(panel: DataFrame) -> DataFrame:
+    """The panel's components as rows: series, date, feature_forecasted and amount."""
+    stack = ", ".join(f"'{c}', {c}" for c in COMPONENTS)
+    return panel.select(*PANEL_KEYS, F.expr(f"stack({len(COMPONENTS)}, {stack}) as (feature_forecasted, amount)"))
+
+
+def forecast_skill(errors: DataFrame, panel: DataFrame) -> DataFrame:
+    """RMSE against that of repeating last year's value of the same month; positive skill means the models are better.
+
+    Forecasts of months without a value a year before are left out of both.
+    """
+    rows = errors.where(F.col("window_prediction").between(1, 12) & (F.abs("error") < float("inf")))
+    last_year = component_rows(panel).select(*SERIES_KEYS, "feature_forecasted", F.add_months("date", 12).alias("target_month"),
+                                             F.col("amount").cast("double").alias("naive"))
+    both = rows.join(last_year, [*SERIES_KEYS, "feature_forecasted", "target_month"])
+    naive_error = F.col("naive") - F.col("actual")
+    return (both.groupBy("country", "model_type", "feature_forecasted", "window_prediction")
+            .agg(F.count("*").alias("n"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+                 F.sqrt(F.avg(naive_error * naive_error)).alias("naive_rmse"))
+            .withColumn("skill", F.when(F.col("naive_rmse") != 0, 1 - F.col("rmse") / F.col("naive_rmse"))))
+
+
+def year_end_outlook(clean: DataFrame, panel: DataFrame) -> DataFrame:
+    """Full-year results: actuals up to the origin and forecasts for every month after it.
+
+    The outlook year is that of the month after the origin. A series counts once
+    it has a forecast for each of the year's open months; those of several sources add up.
+    """
+    keys = [*SERIES_KEYS, "origin_date", "model_type", "feature_forecasted"]
+    first_open = F.add_months("origin_date", 1)
+    is_open = F.col("window_prediction").between(1, 13 - F.month(first_open))
+    rows = _known_series(clean).where(F.col("feature_forecasted").isin(COMPONENTS) & (F.abs("forecast") < float("inf")) & is_open)
+    rest = (rows.groupBy(*keys).agg(F.sum("forecast").alias("forecast_rest"), F.countDistinct("window_prediction").alias("months"))
+            .where(F.col("months") == 13 - F.month(first_open)).withColumn("outlook_year", F.year(first_open)))
+    # every panel row counts for the outlook of its own year, up to the origin, and as prior year of the next
+    amounts = component_rows(panel).select(
+        *SERIES_KEYS, "feature_forecasted", "date", "amount",
+        F.explode(F.array(F.year("date"), F.year("date") + 1)).alias("outlook_year"))
+    joined = rest.join(amounts, [*SERIES_KEYS, "feature_forecasted", "outlook_year"], "left")
+    same_year = F.year("date") == F.col("outlook_year")
+    found = joined.groupBy(*keys, "outlook_year", "forecast_rest").agg(
+        F.coalesce(F.sum(F.when(same_year & (F.col("date") <= F.col("origin_date")), F.col("amount"))).cast("double"),
+                   F.lit(0.0)).alias("actual_to_date"),
+        F.sum(F.when(~same_year, F.col("amount"))).cast("double").alias("prior_year"))
+    return found.select("country", "origin_date", "ship_to_party", "material", "model_type", "feature_forecasted", "outlook_year",
+                        "actual_to_date", "forecast_rest", (F.col("actual_to_date") + F.col("forecast_rest")).alias("outlook"),
+                        "prior_year")
+
+
+def long_forecasts(wide: DataFrame) -> DataFrame:
+    """Wide forecast rows, given as a map from column name to text, as one row per horizon."""
+    keys = ["source", "country", "origin_date", "ship_to_party", "material", "model_type", "feature_forecasted"]
+    horizons = F.map_filter("cells", lambda name, _: name.rlike("^forecast_[0-9]+$"))
+    return (wide.select("cells", F.explode(horizons).alias("name", "value"))
+            .select(*[F.col("cells")[k].cast("date" if k == "origin_date" else "string").alias(k) for k in keys],
+                    F.regexp_extract("name", "[0-9]+$", 0).cast("int").alias("window_prediction"),
+                    F.col("value").cast("double").alias("forecast")))

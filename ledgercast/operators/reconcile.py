@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ledgercast.operators.stats import top_k_per_group
 from ledgercast.schema import COMPONENT_LABELS, COMPONENTS, ESTIMATES, PANEL_KEYS, SUM_TYPE
@@ -91,3 +92,16 @@ def estimate_bias(ledger: DataFrame) -> DataFrame:
                F.abs(bias).cast("double") / F.abs(F.col("actual_total")).cast("double"))
         .alias("ape"),
     )
+
+
+def estimate_revision_path(ledger: DataFrame) -> DataFrame:
+    """Each estimate's total per company, month and component, against the nearest earlier estimate there is."""
+    keys = ["country", "company_code_id", "date"]
+    totals = (ledger.where(F.col("scenario").isin(ESTIMATES)).groupBy(*keys, F.col("scenario").alias("estimate"))
+              .agg(*[F.sum(c).cast(SUM_TYPE).alias(c) for c in COMPONENTS]))
+    stack = ", ".join(f"'{c}', {c}" for c in COMPONENTS)
+    long = totals.select(*keys, "estimate", F.expr(f"stack({len(COMPONENTS)}, {stack}) as (component, total)"))
+    earlier = Window.partitionBy(*keys, "component").orderBy("estimate")  # LE0, LE2, LE3 follow each other
+    return long.select(*keys, "component", "estimate", "total", F.lag("estimate").over(earlier).alias("previous_estimate"),
+                       F.lag("total").over(earlier).alias("previous_total"),
+                       (F.col("total") - F.lag("total").over(earlier)).cast(SUM_TYPE).alias("revision"))

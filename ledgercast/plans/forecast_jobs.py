@@ -15,6 +15,8 @@ from ledgercast.operators.ledger import of_scenario
 from ledgercast.plans.ledger_jobs import clean_ledger
 from ledgercast.plans.ledger_sql import panel_cte, with_ledger
 from ledgercast.schema import COMPONENTS, HORIZONS
+from ledgercast.session import store_path
+from ledgercast.sources.files import read_named_csv, write_exact_csv
 from ledgercast.sources.tables import Tables
 
 
@@ -54,6 +56,26 @@ def forecast_vs_actual_by_origin(spark: SparkSession, root: str) -> DataFrame:
     return fc.accuracy_by_origin(forecast_errors(spark, root))
 
 
+def forecast_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the models beat last year's value of the same month."""
+    panel = monthly_panel(clean_ledger(spark, root, of_scenario("Actuals")), "Actuals", measures=COMPONENTS)
+    return fc.forecast_skill(fc.forecast_errors(clean_forecasts(spark, root), panel), panel)
+
+
+def year_end_outlook(spark: SparkSession, root: str) -> DataFrame:
+    """Expected full-year result per series: actuals so far and forecasts for the open months."""
+    panel = monthly_panel(clean_ledger(spark, root, of_scenario("Actuals")), "Actuals", measures=COMPONENTS)
+    return fc.year_end_outlook(clean_forecasts(spark, root), panel)
+
+
+def read_wide_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The wide CSV export of the forecasts, written and read back as long rows."""
+    path = store_path(spark, root, "forecasts_wide_csv")
+    wide = forecast_wide(spark, root)
+    write_exact_csv(wide, path)
+    return fc.long_forecasts(read_named_csv(spark, path, wide.columns))
+
+
 def forecast_ensemble(spark: SparkSession, root: str) -> DataFrame:
     """Mean and spread of the families' forecasts."""
     return fc.forecast_ensemble(clean_forecasts(spark, root))
@@ -160,6 +182,43 @@ FORECAST_VS_ACTUAL_BY_ORIGIN_SQL = with_ledger(
 FROM errors WHERE isfinite(error) GROUP BY ALL""",
     CLEAN_FORECASTS_CTE + ",\n" + panel_cte() + ",\n" + _ACTUAL_LONG + f",\nerrors AS (\n{_ERRORS_BODY}\n)")
 
+FORECAST_SKILL_SQL = with_ledger(
+    """SELECT country, model_type, feature_forecasted, window_prediction, count(*) AS n, sqrt(avg(error * error)) AS rmse,
+       sqrt(avg((naive - actual) * (naive - actual))) AS naive_rmse,
+       CASE WHEN sqrt(avg((naive - actual) * (naive - actual))) <> 0
+            THEN 1 - sqrt(avg(error * error)) / sqrt(avg((naive - actual) * (naive - actual))) END AS skill
+FROM (SELECT e.*, a.actual AS naive FROM errors e JOIN actual_long a
+        ON a.country = e.country AND a.ship_to_party = e.ship_to_party AND a.material = e.material
+       AND a.component = e.feature_forecasted AND a.date = e.target_month - INTERVAL 12 MONTH
+      WHERE isfinite(e.error) AND e.window_prediction BETWEEN 1 AND 12) s GROUP BY ALL""",
+    CLEAN_FORECASTS_CTE + ",\n" + panel_cte() + ",\n" + _ACTUAL_LONG + f",\nerrors AS (\n{_ERRORS_BODY}\n)")
+
+YEAR_END_OUTLOOK_SQL = with_ledger(
+    """SELECT country, origin_date, ship_to_party, material, model_type, feature_forecasted, outlook_year, actual_to_date,
+       forecast_rest, actual_to_date + forecast_rest AS outlook, prior_year
+FROM (SELECT r.*,
+        coalesce((SELECT sum(a.actual) FROM actual_long a WHERE a.country = r.country AND a.ship_to_party = r.ship_to_party
+          AND a.material = r.material AND a.component = r.feature_forecasted
+          AND year(a.date) = r.outlook_year AND a.date <= r.origin_date), 0) AS actual_to_date,
+        (SELECT sum(a.actual) FROM actual_long a WHERE a.country = r.country AND a.ship_to_party = r.ship_to_party
+          AND a.material = r.material AND a.component = r.feature_forecasted AND year(a.date) = r.outlook_year - 1) AS prior_year
+      FROM rest r) s""",
+    CLEAN_FORECASTS_CTE + ",\n" + panel_cte() + ",\n" + _ACTUAL_LONG + """,
+rest AS (
+  SELECT country, origin_date, ship_to_party, material, model_type, feature_forecasted,
+         CAST(year(origin_date + INTERVAL 1 MONTH) AS INTEGER) AS outlook_year, sum(forecast) AS forecast_rest
+  FROM clean_forecasts
+  WHERE isfinite(forecast) AND ship_to_party IS NOT NULL AND material IS NOT NULL AND feature_forecasted IN ("""
+    + ", ".join(f"'{c}'" for c in COMPONENTS) + """)
+    AND window_prediction BETWEEN 1 AND 13 - month(origin_date + INTERVAL 1 MONTH)
+  GROUP BY ALL HAVING count(DISTINCT window_prediction) = 13 - month(origin_date + INTERVAL 1 MONTH)
+)""")
+
+READ_WIDE_FORECASTS_SQL = (
+    "SELECT source, country, origin_date, ship_to_party, material, model_type, feature_forecasted, "
+    "CAST(h.n AS INTEGER) AS window_prediction, CASE h.n " + " ".join(f"WHEN {h} THEN forecast_{h}" for h in HORIZONS)
+    + f" END AS forecast FROM ({FORECAST_WIDE_SQL}) w CROSS JOIN range(1, 13) h(n)")
+
 FORECAST_ENSEMBLE_SQL = _with_forecasts("""
 SELECT country, origin_date, ship_to_party, material, feature_forecasted, window_prediction,
        CAST(count(value) AS INTEGER) AS n_families, avg(value) AS ensemble, max(value) - min(value) AS spread

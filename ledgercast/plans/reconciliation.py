@@ -14,7 +14,7 @@ from ledgercast.operators import reconcile
 from ledgercast.operators.ledger import of_scenario
 from ledgercast.plans.ledger_jobs import clean_ledger
 from ledgercast.plans.ledger_sql import with_ledger
-from ledgercast.schema import COMPONENT_LABELS, COMPONENTS
+from ledgercast.schema import COMPONENT_LABELS, COMPONENTS, ESTIMATES
 
 
 def actuals_vs_estimate(spark: SparkSession, root: str, estimate: str = "LE0",
@@ -40,6 +40,11 @@ def estimate_bias(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.estimate_bias(clean_ledger(spark, root))
 
 
+def estimate_revision_path(spark: SparkSession, root: str) -> DataFrame:
+    """How the LE0, LE2 and LE3 estimates of one month moved from one to the next."""
+    return reconcile.estimate_revision_path(clean_ledger(spark, root, of_scenario(*ESTIMATES)))
+
+
 def _component_union(prefix_side: str, scenario: str) -> str:
     parts = [f"SELECT country, date, ship_to_party, material, '{COMPONENT_LABELS[c]}' AS component, "
              f"CAST(sum({c}) AS DECIMAL(38,4)) AS v FROM clean_ledger WHERE scenario = '{scenario}' "
@@ -97,3 +102,13 @@ FROM totals e JOIN totals a
 WHERE e.scenario IN ('LE0', 'LE2', 'LE3')""",
     f"totals AS (\n  {_BIAS_TOTALS}\n)",
 )
+
+ESTIMATE_REVISION_PATH_SQL = with_ledger(
+    """SELECT country, company_code_id, date, component, estimate, total,
+       lag(estimate) OVER path AS previous_estimate, lag(total) OVER path AS previous_total,
+       CAST(total - lag(total) OVER path AS DECIMAL(38,4)) AS revision
+FROM estimate_totals WINDOW path AS (PARTITION BY country, company_code_id, date, component ORDER BY estimate)""",
+    "estimate_totals AS (\n  " + "\n  UNION ALL ".join(
+        f"SELECT country, company_code_id, date, '{c}' AS component, scenario AS estimate, "
+        f"CAST(sum({c}) AS DECIMAL(38,4)) AS total FROM clean_ledger WHERE scenario IN ('LE0', 'LE2', 'LE3') GROUP BY ALL"
+        for c in COMPONENTS) + "\n)")

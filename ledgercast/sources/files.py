@@ -75,3 +75,26 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None
         return spark.read.jdbc(url, table, properties=props)
     return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower,
                            upperBound=upper, numPartitions=num_partitions, properties=props)
+
+
+# Texts come back as they were: spaces and quotes kept, null (nothing) apart from empty text ("").
+EXACT_CSV = {"header": False, "quote": '"', "escape": '"', "emptyValue": '""', "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """CSV files with a header whose texts :func:`read_named_csv` reads back unchanged; a rerun replaces them."""
+    df.write.mode("overwrite").options(**{**EXACT_CSV, "header": True}).csv(path)
+
+
+def read_named_csv(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
+    """The rows of CSV files as maps from column name to text, in column ``cells``.
+
+    Every file begins with a header that holds at least ``names``; its columns can
+    stand in another order than those of other files.
+    """
+    raw = spark.read.options(**{**EXACT_CSV, "emptyValue": "", "multiLine": True}).csv(path)
+    rows = raw.select(F.array(*raw.columns).alias("values"), F.col("_metadata.file_path").alias("file"))
+    is_header = F.size(F.array_except(F.lit(names), "values")) == 0
+    headers = rows.where(is_header).groupBy("file").agg(F.first("values").alias("names"))
+    return rows.where(~is_header).join(headers, "file").select(F.map_from_arrays("names", "values").alias("cells"))

@@ -44,3 +44,14 @@ def test_date_helpers(spark):
         dates.format_date_key(F.lit(dt.date(2020, 3, 1)), dates.MONTH_KEY).alias("mk")).first()
     assert row["d"] == dt.date(2020, 1, 31) and row["m"] == dt.date(2020, 1, 1)
     assert row["cut"] == "2020-12-31" and row["mk"] == "202003"
+
+
+def test_named_csv_keeps_texts_in_any_column_order(spark, tmp_path):
+    # Texts are made up to hold what CSV files often lose.
+    rows = [("007", None, ' a "b"\\'), ("", " ", "x,y\nz"), (None, "", "\\N"), ("a", "b", "c")]
+    schema = "a string, b string, c string"
+    files.write_exact_csv(spark.createDataFrame(rows[:2], schema), f"{tmp_path}/one")
+    files.write_exact_csv(spark.createDataFrame(rows[2:], schema).select("c", "a", "b"), f"{tmp_path}/two")
+    cells = files.read_named_csv(spark, f"{tmp_path}/*", ["a", "b", "c"])
+    got = [(r.cells["a"], r.cells["b"], r.cells["c"]) for r in cells.collect()]
+    assert sorted(got, key=str) == sorted(rows, key=str)
