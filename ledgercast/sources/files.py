@@ -93,7 +93,8 @@ def read_named_csv(spark: SparkSession, path: str, names: list[str]) -> DataFram
     Every file begins with a header that holds at least ``names``; its columns can
     stand in another order than those of other files.
     """
-    raw = spark.read.options(**{**EXACT_CSV, "emptyValue": "", "multiLine": True}).csv(path)
+    # without a null value of its own, the reader would take empty text for null
+    raw = spark.read.options(**{**EXACT_CSV, "emptyValue": "", "nullValue": "\0", "multiLine": True}).csv(path)
     rows = raw.select(F.array(*raw.columns).alias("values"), F.col("_metadata.file_path").alias("file"))
     is_header = F.size(F.array_except(F.lit(names), "values")) == 0
     headers = rows.where(is_header).groupBy("file").agg(F.first("values").alias("names"))

@@ -48,7 +48,7 @@ def test_date_helpers(spark):
 
 def test_named_csv_keeps_texts_in_any_column_order(spark, tmp_path):
     # Texts are made up to hold what CSV files often lose.
-    rows = [("007", None, ' a "b"\\'), ("", " ", "x,y\nz"), (None, "", "\\N"), ("a", "b", "c")]
+    rows = [("007", None, ' a "b"\\'), ("", " ", "x,y\nz"), (None, "", "\\N"), ("a", "b", "d")]
     schema = "a string, b string, c string"
     files.write_exact_csv(spark.createDataFrame(rows[:2], schema), f"{tmp_path}/one")
     files.write_exact_csv(spark.createDataFrame(rows[2:], schema).select("c", "a", "b"), f"{tmp_path}/two")
