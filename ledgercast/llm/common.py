@@ -76,3 +76,13 @@ def training_sample(documents: DataFrame, labels: DataFrame, label: str, per_cla
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the folder named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """The given column names, lengthened where the table has columns of these names."""
+    out = []
+    for name in names:
+        while name.lower() in (c.lower() for c in df.columns):
+            name += "_"
+        out.append(name)
+    return out

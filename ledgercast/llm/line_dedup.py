@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
-from ledgercast.llm.common import checkpointed, text_key
+from ledgercast.llm.common import checkpointed, text_key, unused
 
 LINES = {"doc": "long", "key": "long", "pos": "int", "line": "int", "id1": "long", "id2": "long",
          "ahead": "int", "ahead_last": "int", "back": "int", "back_first": "int"}
@@ -43,7 +43,7 @@ def line_rows(text: str, min_words: int) -> list[np.ndarray]:
     stripped = [line.strip() for line in text.split("\n")]
     at = np.array([i for i, line in enumerate(stripped) if line], np.int32)
     ids = np.frombuffer(b"".join(xxhash.xxh3_128_digest(stripped[i]) for i in at), "<i8").reshape(-1, 2)
-    until = np.cumsum([stripped[i].count(" ") + 1 for i in at], dtype=np.int64)
+    until = np.cumsum([len(stripped[i].split()) for i in at], dtype=np.int64)
     before, n = np.concatenate([[0], until[:-1]]) if len(at) else until, len(at)
     last = np.searchsorted(until, before + min_words)  # the first line by which the words are reached
     first = np.searchsorted(before, until - min_words, "right") - 1
@@ -134,14 +134,15 @@ def remove_repeated_lines(documents: DataFrame, min_words: int = 50) -> DataFram
     are one document and fare alike. Null texts stay null, with 0 lines removed.
     """
     texts = documents.select(*_key(documents), F.coalesce("text", F.lit("")).alias("text"))
+    run_doc, run_key, deleted = unused(documents, "_doc", "_key", "_deleted")
     runs = (repeated_runs(texts, min_words).groupBy("doc", "key")
             .agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-            .select(F.col("doc").alias("_doc"), F.col("key").alias("_key"), _deleted("runs").alias("_deleted")))
+            .select(F.col("doc").alias(run_doc), F.col("key").alias(run_key), _deleted("runs").alias(deleted)))
     doc, key = _key(documents)
     lines = F.split("text", "\n", -1)
-    kept = F.filter(lines, lambda _, i: ~F.coalesce(F.get("_deleted", i), F.lit(False)))
-    found = F.col("_deleted").isNotNull()
-    joined = documents.join(runs, (doc == F.col("_doc")) & (key == F.col("_key")), "left")
+    kept = F.filter(lines, lambda _, i: ~F.coalesce(F.get(deleted, i), F.lit(False)))
+    found = F.col(deleted).isNotNull()
+    joined = documents.join(runs, (doc == F.col(run_doc)) & (key == F.col(run_key)), "left")
     return (joined.withColumn("removed_lines", F.when(found, F.size(lines) - F.size(kept)).otherwise(0))
             .withColumn("text", F.when(found, F.array_join(kept, "\n")).otherwise(F.col("text")))
-            .drop("_doc", "_key", "_deleted"))
+            .drop(run_doc, run_key, deleted))
