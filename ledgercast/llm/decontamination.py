@@ -30,6 +30,11 @@ UNITS = frozenset("mm cm m km in ft yd mi mg g kg t lb oz ml l s min h hr ms hz
                   "metres meters metre meter miles mile inches inch feet foot yards grams gram kilograms litres liters "
                   "seconds second minutes minute hours hour days day weeks week months month years year dollars dollar "
                   "euros euro cents cent pounds pound degrees percent".split())
+#: Words that open sentences and are no names.
+OPENERS = frozenset("a after all also an and any are as at before both but by can could did do does during each every few find for "
+                    "from given had has have he her his how i if in is it its let many more most my no not of on or our out over "
+                    "she should since so some such than that the their then there these they this those through to under until "
+                    "use was we were what when where which while who whose why will with would you your".split())
 EDGES = ".,;:!?\"'()[]{}<>*_-–—…“”‘’«»"
 #: The low bits of a word's code: it may be a name; it ends a sentence. Placeholders have codes of their own.
 CAPITAL, STOP, FLAGS = 1, 2, 3
@@ -48,21 +53,22 @@ def word_code(word: str) -> int:
         return VALUE | stop
     if lower in UNITS and core == lower:
         return UNIT | stop
-    capital = CAPITAL if core[0].isupper() and core[1:] == lower[1:] and len(core) > 1 else 0
+    capital = CAPITAL if core[0].isupper() and core[1:] == lower[1:] and len(core) > 1 and lower not in OPENERS else 0
     return (xxhash.xxh64_intdigest(lower) | 16) & ~FLAGS | capital | stop
 
 
 def template(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Template words and the places of their words. ``starts`` are the places at which texts begin.
 
-    A capitalised word is a name unless it opens a sentence or a text.
+    A capitalised word is a name, unless it is one of the OPENERS. Names that follow
+    each other within a sentence are one.
     """
-    opens = np.empty(len(codes), bool)
-    opens[1:] = codes[:-1] & STOP
-    opens[starts[starts < len(codes)]] = True
     words = codes & ~np.uint64(FLAGS)
-    words = np.where((codes & CAPITAL > 0) & ~opens, np.uint64(NAME), words)
-    kept = np.flatnonzero(words)
+    words = np.where(codes & CAPITAL > 0, np.uint64(NAME), words)
+    goes_on = np.zeros(len(codes), bool)
+    goes_on[1:] = (words[1:] == NAME) & (words[:-1] == NAME) & (codes[:-1] & STOP == 0)
+    goes_on[starts[starts < len(codes)]] = False
+    kept = np.flatnonzero((words > 0) & ~goes_on)
     return words[kept], kept
 
 
@@ -85,20 +91,25 @@ class BenchmarkIndex:
     item_ids: list
     words: list[list[str]]
     window: int
+    short: dict[int, dict[int, list[tuple[int, list[str]]]]]  # items below a window, by number of words and hash
 
     @staticmethod
     def build(item_ids: list, texts: list[str], window: int) -> BenchmarkIndex:
-        words, found = [], []
+        words, found, short = [], [], defaultdict(lambda: defaultdict(list))
         for n, text in enumerate(texts):
             split = text.split()
             codes = np.array([word_code(w) for w in split], np.uint64)
+            plain = codes & ~np.uint64(FLAGS)
+            said = [split[i].strip(EDGES).lower() for i in np.flatnonzero(plain)]
             template_words, places = template(codes, np.zeros(1, int))
             words.append([split[i].strip(EDGES).lower() for i in places])
             hashes = window_hashes(template_words, window)
+            if said and not len(hashes):
+                short[len(said)][int(window_hashes(plain[plain > 0], len(said))[0])].append((n, said))
             found.append((hashes, np.full(len(hashes), n), np.arange(len(hashes))))
         hashes, items, places = (np.concatenate([f[i] for f in found]) if found else np.zeros(0, np.uint64) for i in range(3))
         order = np.argsort(hashes, kind="stable")
-        return BenchmarkIndex(hashes[order], items[order], places[order], item_ids, words, window)
+        return BenchmarkIndex(hashes[order], items[order], places[order], item_ids, words, window, short)
 
     def matches(self, texts: list[str], code_of: WordCache, min_share: float) -> list[list[dict]]:
         """Of each text, the items found in it, each with the share of its windows, and whether values differ."""
@@ -135,6 +146,8 @@ class BenchmarkIndex:
                 if any(slots[i][1] != slots[i][2] for start in kept for i in range(start, start + self.window) if i in slots):
                     changed.add((text, item))
         out: list[list[dict]] = [[] for _ in texts]
+        for text, item in sorted(self._short_items(flat, codes, ends)):
+            out[text].append({"item_id": self.item_ids[item], "share": 1.0, "changed": False})
         for (text, item), found in sorted(covered.items()):
             share = len(found) / (len(self.words[item]) - self.window + 1)
             if share >= min_share:
@@ -142,11 +155,27 @@ class BenchmarkIndex:
         return out
 
 
+    def _short_items(self, flat: list[str], codes: np.ndarray, ends: np.ndarray) -> set[tuple[int, int]]:
+        """Texts and items below a window that stand in them word for word, from a sentence's begin to a sentence's end."""
+        found, plain = set(), codes & ~np.uint64(FLAGS)
+        places = np.flatnonzero(plain)
+        text_of = np.searchsorted(ends, places, "right")
+        last = np.append(text_of[1:] != text_of[:-1], True)[:len(places)] | (codes[places] & STOP > 0)
+        first = np.append(True, last[:-1])[:len(places)]
+        for n, items in self.short.items():
+            hashes = window_hashes(plain[places], n)
+            whole = first[:len(hashes)] & last[n - 1:] & (text_of[:len(hashes)] == text_of[n - 1:])
+            for at in np.flatnonzero(whole & np.isin(hashes, np.array(list(items), np.uint64))):
+                said = [flat[i].strip(EDGES).lower() for i in places[at:at + n]]
+                found.update((int(text_of[at]), item) for item, words in items[int(hashes[at])] if words == said)
+        return found
+
+
 def benchmark_indexes(benchmark: DataFrame, window: int = 8, block_chars: int = 32_000_000) -> Iterator[BenchmarkIndex]:
     """Indexes of the whole benchmark, each over at most about ``block_chars`` characters of items.
 
-    Texts given twice under one id count once. Null texts and items of fewer
-    than ``window`` words cannot be told from chance and match nothing.
+    Texts given twice under one id count once. Items of fewer than ``window``
+    words match only word for word and as whole sentences. Null texts match nothing.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
