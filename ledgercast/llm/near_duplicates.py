@@ -30,7 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.llm.common import checkpointed, text_key
+from ledgercast.llm.common import checkpointed, text_key, unused
 
 SHINGLE = 5
 CLASS_BITS, SLICE_BITS = 20, 12
@@ -351,10 +351,12 @@ def one_of_each(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     Columns are unchanged.
     """
     grouped = grouped_texts(documents, similarity)
-    row = F.struct("doc_id", "key").alias("_row")
-    first = F.min_by(F.struct("doc_id", "key"), F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias("_row")
-    kept = (grouped.where(F.col("root").isNotNull()).groupBy("root").agg(first).select("_row", F.lit(False).alias("_all"))
+    place, every, number = unused(documents, "_row", "_all", "_number")
+    row = F.struct("doc_id", "key").alias(place)
+    first = F.min_by(F.struct("doc_id", "key"), F.struct(F.col("doc_id").isNull(), "doc_id", "key")).alias(place)
+    kept = (grouped.where(F.col("root").isNotNull()).groupBy("root").agg(first).select(place, F.lit(False).alias(every))
             .union(grouped.where(F.col("root").isNull()).select(row, F.lit(True)).distinct()))
-    keyed = documents.withColumn("_row", F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key("text").alias("key")))
-    number = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
-    return keyed.join(kept, "_row").withColumn("_number", number).where("_all or _number = 1").select(documents.columns)
+    keyed = documents.withColumn(place, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key("text").alias("key")))
+    copies = F.row_number().over(Window.partitionBy(place).orderBy(place))
+    return (keyed.join(kept, place).withColumn(number, copies).where(F.col(every) | (F.col(number) == 1))
+            .select(documents.columns))
