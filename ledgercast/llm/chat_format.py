@@ -29,6 +29,15 @@ TURN = re.compile(rf"{re.escape(START)}([^\n]*)\n(.*?){re.escape(END)}\n", re.S)
 Turn = tuple[str, str]
 
 
+def plain_text(value) -> str:
+    """The text of a JSON value: of a list of parts, such as text and images, that of its text parts."""
+    if isinstance(value, list):
+        return "\n".join(text for part in value if (text := plain_text(part.get("text") if isinstance(part, dict) else part)))
+    if isinstance(value, dict):
+        return json.dumps(value, ensure_ascii=False)
+    return "" if value is None else str(value)
+
+
 @dataclass(frozen=True)
 class Fields:
     """Each turn has a field of its own: pairs of role and field names, whose texts are joined by a blank line."""
@@ -39,7 +48,7 @@ class Fields:
         return [field for _, fields in self.turns for field in fields]
 
     def read(self, record: dict) -> list[Turn]:
-        return [(role, "\n\n".join(str(record[f]) for f in fields if record[f] not in (None, "")))
+        return [(role, "\n\n".join(text for f in fields if (text := plain_text(record[f]))))
                 for role, fields in self.turns]
 
 
@@ -57,21 +66,24 @@ class Messages:
 
     def read(self, record: dict) -> list[Turn]:
         names = dict(self.roles)
-        return [(names.get(role, role), "" if m.get(self.text) is None else str(m[self.text]))
+        return [(names.get(role, role), plain_text(m.get(self.text)))
                 for m in record[self.items] or [] for role in [str(m.get(self.role) or "")]]
 
 
 SPEAKERS = (("human", "user"), ("gpt", "assistant"), ("bot", "assistant"))
+#: Where the fields of several layouts are there, the first of these holds: whole conversations, then the layout with most fields.
 LAYOUTS: dict[str, Fields | Messages] = {
-    "prompt_completion": Fields((("user", ("prompt",)), ("assistant", ("completion",)))),
-    "prompt_response": Fields((("user", ("prompt",)), ("assistant", ("response",)))),
-    "question_answer": Fields((("user", ("question",)), ("assistant", ("answer",)))),
-    "instruction": Fields((("user", ("instruction",)), ("assistant", ("output",)))),
-    "instruction_input": Fields((("user", ("instruction", "input")), ("assistant", ("output",)))),
-    "system_instruction": Fields((("system", ("system",)), ("user", ("instruction",)), ("assistant", ("output",)))),
     "messages": Messages("messages", "role", "content", SPEAKERS),
     "speakers": Messages("conversations", "from", "value", SPEAKERS),
     "turns": Messages("turns", "role", "text", SPEAKERS),
+    "system_instruction_input": Fields((("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",)))),
+    "system_instruction": Fields((("system", ("system",)), ("user", ("instruction",)), ("assistant", ("output",)))),
+    "system_question": Fields((("system", ("system_prompt",)), ("user", ("question",)), ("assistant", ("response",)))),
+    "instruction_input": Fields((("user", ("instruction", "input")), ("assistant", ("output",)))),
+    "instruction": Fields((("user", ("instruction",)), ("assistant", ("output",)))),
+    "prompt_completion": Fields((("user", ("prompt",)), ("assistant", ("completion",)))),
+    "prompt_response": Fields((("user", ("prompt",)), ("assistant", ("response",)))),
+    "question_answer": Fields((("user", ("question",)), ("assistant", ("answer",)))),
 }
 
 
@@ -95,6 +107,8 @@ def field_paths(value, at: str = "") -> set[str]:
 def canonical_turns(record: str | None) -> tuple[str | None, list[Turn]]:
     """The layout's name and the turns of a JSON record. Fields that no layout uses don't count.
 
+    A record with the fields of several layouts is read by the first of them.
+
     A list without items shows none of their fields and is read by its name.
     Null, malformed and unknown records have no layout and no turns.
     """
@@ -107,7 +121,8 @@ def canonical_turns(record: str | None) -> tuple[str | None, list[Turn]]:
     paths = field_paths(value) & KNOWN_PATHS
     name = MAPPINGS.get(fingerprint(paths))
     if name is None:
-        name = next((n for n, x in LAYOUTS.items() if isinstance(x, Messages) and paths == {x.items} and not value[x.items]), None)
+        name = next((n for n, x in LAYOUTS.items() if paths.issuperset(x.paths())
+                     or (isinstance(x, Messages) and paths == {x.items} and not value[x.items])), None)
     return name, LAYOUTS[name].read(value) if name else []
 
 
