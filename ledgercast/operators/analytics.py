@@ -7,7 +7,7 @@ partitions hold at most one row per month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -240,3 +240,47 @@ def fit_indicator_levels(panel: DataFrame, kept_levels: DataFrame) -> DataFrame:
     return (levels.withColumn("__r", first).where(F.col("__r") > 1)
             .select("variable", "level", F.concat(prefix, F.col("level")).alias("column_name"),
                     "n_rows"))
+
+
+def price_volume_mix(panel: DataFrame) -> DataFrame:
+    """Each country's yearly change in net revenue, split by its causes.
+
+    A year is compared with the one before over the calendar months in which the
+    country has rows in both. Series sold in one of the years only are business
+    gained or lost, those sold in neither are other. For the rest, volume is the
+    change if every series had grown alike, mix what the shift between series adds
+    at old prices, and price the remainder.
+    """
+    months = panel.select("country", F.year("date").alias("year"), F.month("date").alias("month")).distinct()
+    common = months.join(months.withColumn("year", F.col("year") + 1), ["country", "year", "month"])
+    # each row stands for its own year and, as the year before, for the next one
+    sides = panel.select(*SERIES_KEYS, F.month("date").alias("month"), "new_net_revenue", "sales_qty_total_mt", F.explode(F.array(
+        F.struct(F.year("date").alias("year"), F.lit(True).alias("now")),
+        F.struct((F.year("date") + 1).alias("year"), F.lit(False).alias("now")))).alias("side")).select("*", "side.*")
+
+    def total(column: str, now: bool) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("now") == now, F.col(column))), F.lit(0)).cast(SUM_TYPE)
+
+    series = (sides.join(common, ["country", "year", "month"]).groupBy(*SERIES_KEYS, "year")
+              .agg(total("new_net_revenue", False).alias("r0"), total("new_net_revenue", True).alias("r1"),
+                   total("sales_qty_total_mt", False).alias("q0"), total("sales_qty_total_mt", True).alias("q1")))
+    sold_before, sold_now = F.col("q0") > 0, F.col("q1") > 0
+
+    def change(which: Column) -> Column:
+        return F.coalesce(F.sum(F.when(which, F.col("r1") - F.col("r0"))), F.lit(0)).cast(SUM_TYPE)
+
+    def of_both(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(sold_before & sold_now, value.cast("double"))), F.lit(0.0))
+
+    at_old_prices = F.col("q1").cast("double") * F.col("r0").cast("double") / F.col("q0").cast("double")
+    totals = series.groupBy("country", "year").agg(
+        F.sum("r0").cast(SUM_TYPE).alias("prior_revenue"), F.sum("r1").cast(SUM_TYPE).alias("revenue"),
+        change(~sold_before & sold_now).alias("gained"), change(sold_before & ~sold_now).alias("lost"),
+        change(~sold_before & ~sold_now).alias("other"),
+        *[of_both(F.col(c)).alias(c) for c in ("r0", "r1", "q0", "q1")], of_both(at_old_prices).alias("a"))
+    alike = F.when(F.col("q0") > 0, F.col("r0") * F.col("q1") / F.col("q0")).otherwise(0.0)
+    counted = common.groupBy("country", "year").agg(F.count("*").cast("int").alias("n_months"))
+    return totals.join(counted, ["country", "year"]).select(
+        "country", "year", "n_months", "prior_revenue", "revenue", "gained", "lost", "other",
+        F.round(alike - F.col("r0"), 2).alias("volume"), F.round(F.col("a") - alike, 2).alias("mix"),
+        F.round(F.col("r1") - F.col("a"), 2).alias("price"))

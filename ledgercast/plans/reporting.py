@@ -82,6 +82,11 @@ def kept_level_coverage(spark: SparkSession, root: str) -> DataFrame:
     return analytics.kept_level_coverage(_panel(spark, root), Tables(spark, root).kept_levels)
 
 
+def price_volume_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly change in net revenue by price, volume, mix, and business gained and lost."""
+    return analytics.price_volume_mix(_panel(spark, root))
+
+
 def fit_indicator_levels(spark: SparkSession, root: str, country: str = "US") -> DataFrame:
     """Indicator levels of one country's actuals panel, as the models use them."""
     from pyspark.sql import functions as F
@@ -215,3 +220,34 @@ SELECT variable, level, prefix || level AS column_name, n_rows FROM (
   ) s
 ) t WHERE r > 1
 """, panel_cte("Actuals"))
+
+PRICE_VOLUME_MIX_SQL = with_ledger("""
+SELECT country, year, n_months, prior_revenue, revenue, gained, lost, other,
+       round(CASE WHEN q0 > 0 THEN r0 * (q1 / q0 - 1) ELSE 0 END, 2) AS volume,
+       round(CASE WHEN q0 > 0 THEN a - r0 * q1 / q0 ELSE 0 END, 2) AS mix, round(r1 - a, 2) AS price
+FROM (
+  SELECT country, year, CAST(any_value(n_months) AS INTEGER) AS n_months,
+         CAST(sum(r0) AS DECIMAL(38,4)) AS prior_revenue, CAST(sum(r1) AS DECIMAL(38,4)) AS revenue,
+         CAST(coalesce(sum(r1 - r0) FILTER (WHERE q0 <= 0 AND q1 > 0), 0) AS DECIMAL(38,4)) AS gained,
+         CAST(coalesce(sum(r1 - r0) FILTER (WHERE q0 > 0 AND q1 <= 0), 0) AS DECIMAL(38,4)) AS lost,
+         CAST(coalesce(sum(r1 - r0) FILTER (WHERE q0 <= 0 AND q1 <= 0), 0) AS DECIMAL(38,4)) AS other,
+         coalesce(sum(CAST(s.r0 AS DOUBLE)) FILTER (WHERE q0 > 0 AND q1 > 0), 0) AS r0,
+         coalesce(sum(CAST(s.r1 AS DOUBLE)) FILTER (WHERE q0 > 0 AND q1 > 0), 0) AS r1,
+         coalesce(sum(CAST(s.q0 AS DOUBLE)) FILTER (WHERE q0 > 0 AND q1 > 0), 0) AS q0,
+         coalesce(sum(CAST(s.q1 AS DOUBLE)) FILTER (WHERE q0 > 0 AND q1 > 0), 0) AS q1,
+         coalesce(sum(CAST(s.q1 AS DOUBLE) * CAST(s.r0 AS DOUBLE) / CAST(s.q0 AS DOUBLE)) FILTER (WHERE q0 > 0 AND q1 > 0), 0) AS a
+  FROM (
+    SELECT m.country, m.year, p.ship_to_party, p.material, any_value(m.n_months) AS n_months,
+           coalesce(sum(p.new_net_revenue) FILTER (WHERE year(p.date) = m.year - 1), 0) AS r0,
+           coalesce(sum(p.new_net_revenue) FILTER (WHERE year(p.date) = m.year), 0) AS r1,
+           coalesce(sum(p.sales_qty_total_mt) FILTER (WHERE year(p.date) = m.year - 1), 0) AS q0,
+           coalesce(sum(p.sales_qty_total_mt) FILTER (WHERE year(p.date) = m.year), 0) AS q1
+    FROM common m JOIN panel p ON p.country = m.country AND month(p.date) = m.month AND year(p.date) IN (m.year, m.year - 1)
+    GROUP BY m.country, m.year, p.ship_to_party, p.material
+  ) s GROUP BY country, year
+) t""", panel_cte("Actuals") + """,
+common AS (
+  SELECT country, CAST(year(date) AS INTEGER) AS year, month(date) AS month, count(*) OVER (PARTITION BY country, year(date)) AS n_months
+  FROM (SELECT DISTINCT country, date FROM panel) d
+  WHERE EXISTS (SELECT 1 FROM panel b WHERE b.country = d.country AND b.date = d.date - INTERVAL 12 MONTH)
+)""")
