@@ -116,3 +116,37 @@ def test_quarantines_cover_every_row(spark, odd):
     broken = spark.read.parquet(f"{out}/broken").select("file_id", "row_no").distinct().count()
     passing = spark.read.parquet(f"{out}/passing").count()
     assert broken + passing == led.distinct_lines(led.detail_rows(t.report_lines)).count()
+
+
+def test_reports_share_partitions_and_are_replaced_alone(spark):
+    """Made-up reports of two companies and years: folders follow years, and a reload touches its own report only."""
+    import datetime as dt
+
+    from ledgercast.schema import SHEET_COLUMNS
+
+    def upload(file_id: int, month: str, company: int, day: int, *periods: str) -> tuple[tuple, list[dict]]:
+        path = f"US/Actuals/{month} US Actuals Profit & Loss detail (U{company}).xlsm"
+        return (file_id, path, dt.datetime(2021, 1, day), 1, ["Data"]), [
+            {"file_id": file_id, "row_no": 17 + i, "fiscal_year_period": period} for i, period in enumerate(periods)]
+
+    def tables(*uploads: tuple[tuple, list[dict]]):
+        files = spark.createDataFrame([u[0] for u in uploads], "file_id long, path string, uploaded_at timestamp, n_bytes long, sheet_names array<string>")
+        kinds = {c: "string" if c in SHEET_COLUMNS[:8] else "decimal(24,4)" for c in SHEET_COLUMNS}
+        schema = ", ".join(["file_id long", "row_no int", *[f"{c} {kind}" for c, kind in kinds.items()]])
+        return files, spark.createDataFrame([{**dict.fromkeys(SHEET_COLUMNS), **row} for u in uploads for row in u[1]], schema)
+
+    first = [upload(10 * year + company, f"0{company}-20{year}", company, 1, f"{company}.20{year}") for year in (18, 19) for company in range(1, 7)]
+    corrected = upload(900, "01-2018", 1, 2, "1.2018", "2.2018")
+    emptied = upload(901, "02-2018", 2, 2, "no period")
+    for name, load in {
+        "upsert": lambda t, out: ingest.upsert_ledger_into(*t, f"{out}/pl_data_actuals", "2021-01-02 00:00:00"),
+    }.items():
+        out = _fresh(name)
+        assert load(tables(*first), out).count() == 12
+        assert len(glob.glob(f"{out}/pl_data_actuals/*=*")) == 2
+        untouched = set(glob.glob(f"{out}/pl_data_actuals/*2019*/*.parquet"))
+        ingest.merge_uploads(*tables(corrected, emptied), f"{out}/pl_data_actuals")
+        stored = sorted(r.file_id for r in spark.read.parquet(f"{out}/pl_data_actuals").select("file_id").collect())
+        assert stored == sorted([900, 900, *[u[0][0] for u in first if u[0][0] not in (181, 182)]])
+        assert untouched and untouched == set(glob.glob(f"{out}/pl_data_actuals/*2019*/*.parquet"))
+        assert load(tables(*first, corrected, emptied), out).count() == 12
