@@ -139,6 +139,7 @@ def test_reports_share_partitions_and_are_replaced_alone(spark):
     corrected = upload(900, "01-2018", 1, 2, "1.2018", "2.2018")
     emptied = upload(901, "02-2018", 2, 2, "no period")
     for name, load in {
+        "load": lambda t, out: ingest.load_ledger_into(*t, out, log_path=f"{out}/log"),
         "upsert": lambda t, out: ingest.upsert_ledger_into(*t, f"{out}/pl_data_actuals", "2021-01-02 00:00:00"),
     }.items():
         out = _fresh(name)
