@@ -17,7 +17,6 @@ from ledgercast.operators.uploads import with_path_parts
 from ledgercast.plans import ingest
 from ledgercast.schema import COMPONENTS, SUM_TYPE
 from ledgercast.session import cut_lineage, store_path
-from ledgercast.sources import sinks
 from ledgercast.sources import workbooks as wb
 from ledgercast.sources.tables import read_table
 
@@ -93,7 +92,7 @@ def import_files(files: DataFrame, out: str) -> DataFrame:
                 F.coalesce("status", F.lit("loaded")).alias("status"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
                 F.coalesce("n_rejected", F.lit(0)).alias("n_rejected"), *[F.coalesce(c, zero).alias(c) for c in COMPONENTS]))
     ingest.write_ledger(ledger.drop("path"), out)
-    sinks.replace_partitions(rejected, f"{out}/quarantine", ["country", "scenario", "file_name"])
+    ingest.replace_reports(rejected, rejected.select(*ingest.REPORT_KEYS).distinct(), f"{out}/quarantine")
     result.withColumn("imported_at", F.current_timestamp()).write.mode("append").parquet(f"{out}/import_log")
     return result
 
