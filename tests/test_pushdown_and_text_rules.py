@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from ledgercast.functions.periods import parse_fiscal_period
+from ledgercast.functions.periods import is_fiscal_period, parse_fiscal_period
 from ledgercast.operators.registry import rmse_history
 from ledgercast.plans import ledger_jobs, stream_jobs
 from ledgercast.sources.tables import read_table
@@ -21,6 +21,17 @@ def test_filters_apply_before_copies_are_removed(spark, sf001):
     assert "Filter" in plan[window:] and re.search(r"= Actuals", plan[window:]) and not re.search(r"= Actuals", plan[:window])
 
 
+def test_raw_rows_are_filtered_without_building_dates(spark, sf001):
+    plan = ledger_jobs.clean_ledger(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert any("RLIKE" in line for line in filters) and not any("make_date" in line for line in filters)
+    texts = {"1.2020": True, "012.2": True, "10.0001": True, "0.2020": False, "13.2020": False, "1.0": False, "1.000": False,
+             "1.20200": False, "1.": False, ".2020": False, "1.20.20": False, "no period": False}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", is_fiscal_period(F.col("t")).alias("valid"), parse_fiscal_period(F.col("t")).isNotNull().alias("parsed")).collect()
+    assert {r.t: r.valid for r in rows} == {r.t: r.parsed for r in rows} == texts
+
+
 def test_white_space_and_final_newlines(spark):
     texts = {"\t1.2020": dt.date(2020, 1, 1), "1.202\n": dt.date(2020, 1, 1), " 03.2019 ": dt.date(2019, 3, 1), "1.20\n2": None}
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_fiscal_period(F.col("t")).alias("d")).collect()
